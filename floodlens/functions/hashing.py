@@ -15,9 +15,15 @@ TWO_POW_32 = 4294967296.0
 
 
 def key_text(*parts: Column | str) -> Column:
-    """Join the parts with ':' as text (`a:b:...`)."""
+    """Join the parts with ':' as text (`a:b:...`); a null part makes the key
+    null (no draw), as SQL string concatenation does."""
     cols = [F.col(p) if isinstance(p, str) else p for p in parts]
-    return F.concat_ws(":", *[c.cast("string") for c in cols])
+    pieces = []
+    for i, c in enumerate(cols):
+        if i:
+            pieces.append(F.lit(":"))
+        pieces.append(c.cast("string"))
+    return F.concat(*pieces)
 
 
 def unit_draw(*parts: Column | str, seed: int = 42) -> Column:

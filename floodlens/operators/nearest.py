@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodlens.functions.geo import geodesic_km
 from floodlens.session import checkpoint_dir
 
 
@@ -36,15 +37,22 @@ def nearest_point(
     right_cols: list[str],
     metric: str = "deg2",
     initial_cell: float | None = None,
+    distance_col: str = "d2",
 ) -> DataFrame:
     """For each distinct (left_lat, left_lon), the right row minimising the
-    squared degree difference, ties to the lowest `right_id`.
+    distance, ties to the lowest `right_id` (any orderable column, structs too).
 
-    Returns columns (left_lat, left_lon, d2, right_id, *right_cols) keyed by the
-    left coordinates; join it back to the left rows on those two columns.
+    metric 'deg2' is the squared degree difference; 'geodesic_km' the WGS84
+    ellipsoidal distance in km. For the geodesic metric a hit is accepted when
+    it is closer than a lower bound of the distance to anything outside the
+    probed 3×3 block (a degree of longitude shrinks with latitude, so the bound
+    uses the cosine 10° poleward of the point, with a 10 % margin).
+
+    Returns columns (left_lat, left_lon, distance_col, right_id, *right_cols)
+    keyed by the left coordinates; join it back to the left rows on them.
     """
-    if metric != "deg2":
-        raise ValueError("only squared degree distance is supported")
+    if metric not in ("deg2", "geodesic_km"):
+        raise ValueError(f"unknown metric {metric!r}")
     checkpoint_dir(left.sparkSession)
     pts = left.select(F.col(left_lat).alias("__qlat"), F.col(left_lon).alias("__qlon")).where(
         F.col("__qlat").isNotNull() & F.col("__qlon").isNotNull()).distinct()
@@ -60,7 +68,7 @@ def nearest_point(
     out_cols = [left_lat, left_lon, "d2", right_id, *right_cols]
     if not s or not s["n"] or s["e"] is None:
         schema_df = pts.crossJoin(cand).select(
-            F.col("__qlat").alias(left_lat), F.col("__qlon").alias(left_lon), F.lit(0.0).alias("d2"),
+            F.col("__qlat").alias(left_lat), F.col("__qlon").alias(left_lon), F.lit(0.0).alias(distance_col),
             F.col("__rid").alias(right_id), *[F.col(f"__r_{c}").alias(c) for c in right_cols])
         return schema_df.limit(0)
     span = max(s["b"], s["f"]) - min(s["a"], s["e"])
@@ -80,13 +88,18 @@ def nearest_point(
                                                      (lon_cell + k % 3 - 1).cast("long").alias("j")))).alias("__cell"))
         rlat_cell, rlon_cell = _cells(F.col("__rlat"), F.col("__rlon"), b)
         bucketed = cand.withColumn("__cell", F.struct(rlat_cell.alias("i"), rlon_cell.alias("j")))
-        d2 = F.pow(F.col("__rlat") - F.col("__qlat"), 2) + F.pow(F.col("__rlon") - F.col("__qlon"), 2)
+        if metric == "deg2":
+            d2 = F.pow(F.col("__rlat") - F.col("__qlat"), 2) + F.pow(F.col("__rlon") - F.col("__qlon"), 2)
+            safe = F.lit(b * b)
+        else:
+            d2 = geodesic_km("__qlat", "__qlon", "__rlat", "__rlon")
+            safe = F.lit(0.9 * 110.5 * b) * F.cos(F.radians(F.least(F.abs(F.col("__qlat")) + 10.0, F.lit(89.0))))
         best = (probes.join(bucketed, "__cell")
                 .groupBy("__qlat", "__qlon")
                 .agg(F.min(F.struct(d2.alias("d2"), F.col("__rid").alias("rid"),
                                     *[F.col(f"__r_{c}").alias(c) for c in right_cols])).alias("__best")))
         if not final:
-            best = best.where(F.sqrt(F.col("__best.d2")) < F.lit(b))
+            best = best.where(F.col("__best.d2") < safe)
         # Materialise each level in the shared checkpoint folder so the next
         # level's plan does not re-derive this one (flat lineage).
         best = best.checkpoint()
@@ -101,7 +114,7 @@ def nearest_point(
     for r in results[1:]:
         merged = merged.unionByName(r)
     return merged.select(
-        F.col("__qlat").alias(left_lat), F.col("__qlon").alias(left_lon), F.col("__best.d2").alias("d2"),
+        F.col("__qlat").alias(left_lat), F.col("__qlon").alias(left_lon), F.col("__best.d2").alias(distance_col),
         F.col("__best.rid").alias(right_id), *[F.col(f"__best.{c}").alias(c) for c in right_cols])
 
 

@@ -220,7 +220,7 @@ def climate_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLIMATE_ANOMALY_SQL = f"""
-with m as (select station_id, (date // 10000)::int as year, ((date // 100) % 100)::int as month, sum(rain_mm) as monthly_mm
+with m as (select station_id, (date // 10000)::int as year, ((date // 100) % 100)::int as month, sum(rain_mm::decimal(30,6))::double as monthly_mm
   from ({MERGED_HISTORY_SQL}) group by all)
 select station_id, year, month, monthly_mm, monthly_mm - avg(monthly_mm) over w as anomaly_mm,
   case when stddev_samp(monthly_mm) over w != 0 then (monthly_mm - avg(monthly_mm) over w) / stddev_samp(monthly_mm) over w end as anomaly_z
