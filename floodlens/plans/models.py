@@ -348,8 +348,12 @@ def rain_boosted_model(spark: SparkSession, data_dir: str, with_month: bool):
     est = GBTRegressor(featuresCol="features", labelCol="precipitation_mm", maxIter=300, maxDepth=6, stepSize=0.05,
                        seed=SEED)
     path = mdl.model_path(spark, f"rain_boosted_{'month' if with_month else 'plain'}", data_dir)
-    model = mdl.load_or_fit(spark, path, lambda: mdl.fit_pipeline(
-        rows.where(F.col("split") == "train").repartition(2).checkpoint(), feats, est))
+    # Readings that fail the sensor check (rain above 800 mm, humidity outside
+    # 0–100 %) are impossible values; squared-loss boosting would chase them,
+    # so they are left out of training. Every test row is still scored.
+    sane = ~((F.col("precipitation_mm") > 800) | (F.col("humidity_percent") < 0) | (F.col("humidity_percent") > 100))
+    train = rows.where((F.col("split") == "train") & sane)
+    model = mdl.load_or_fit(spark, path, lambda: mdl.fit_pipeline(train.repartition(2).checkpoint(), feats, est))
     return model, rows
 
 
