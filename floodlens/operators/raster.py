@@ -144,4 +144,5 @@ def gradient_slope(grid: DataFrame, value: str = "value") -> DataFrame:
 
     gx = diff(F.col("gcol") == F.col("c0"), F.col("gcol") == F.col("c1"), "e", "w")
     gy = diff(F.col("grow") == F.col("r0"), F.col("grow") == F.col("r1"), "s", "n")
-    return j.select("grow", "gcol", F.col("z").alias(value), F.sqrt(gx * gx + gy * gy).alias("slope"))
+    slope = F.when(F.col("z").isNotNull(), F.sqrt(gx * gx + gy * gy))
+    return j.select("grow", "gcol", F.col("z").alias(value), slope.alias("slope"))
