@@ -17,13 +17,19 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.retainedExecutions": "50",
 }
 
+# Local runs keep executors inside the driver JVM, so it needs the heap a
+# cluster would give its executors.
+LOCAL_CONF = {"spark.driver.memory": "12g"}
+
 
 def build_session(master: str = "local[*]", app: str = "floodlens", shuffle_partitions: int = 8) -> SparkSession:
     """Create (or reuse) a session with the library's defaults."""
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in DEFAULT_CONF.items():
+    conf = dict(DEFAULT_CONF, **(LOCAL_CONF if master.startswith("local") else {}))
+    for key, value in conf.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
