@@ -244,9 +244,10 @@ def nearest_segment(points: DataFrame, keys: list[str], px: str, py: str, segs:
         results.append(best)
         if final:
             break
-        remaining = remaining.join(best.select(*keys), keys, "left_anti").checkpoint()
+        remaining = remaining.join(best.select(*keys), keys, "left_anti")
         if remaining.isEmpty():
             break
+        remaining = remaining.checkpoint()
         b *= 4.0
     merged = results[0]
     for r in results[1:]:

@@ -106,9 +106,10 @@ def nearest_point(
         results.append(best)
         if final:
             break
-        remaining = remaining.join(best.select("__qlat", "__qlon"), ["__qlat", "__qlon"], "left_anti").checkpoint()
+        remaining = remaining.join(best.select("__qlat", "__qlon"), ["__qlat", "__qlon"], "left_anti")
         if remaining.isEmpty():
             break
+        remaining = remaining.checkpoint()
         b *= 4.0
     merged = results[0]
     for r in results[1:]:

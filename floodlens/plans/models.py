@@ -242,9 +242,10 @@ def knn_predict(train: DataFrame, test: DataFrame, keys: list[str], feats: list[
         results.append(agg)
         if final:
             break
-        remaining = remaining.join(agg.select(*[f"t_{c}" for c in keys]), [f"t_{c}" for c in keys], "left_anti").checkpoint()
+        remaining = remaining.join(agg.select(*[f"t_{c}" for c in keys]), [f"t_{c}" for c in keys], "left_anti")
         if remaining.isEmpty():
             break
+        remaining = remaining.checkpoint()
         cell *= 4
     out = results[0]
     for x in results[1:]:

@@ -156,12 +156,19 @@ def rain_cells_in_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.join(m, ["lat", "lon"], "left_semi").select("tile_id", "date", "row", "col", "lat", "lon", "value")
 
 
+def zone_date_spine(zones: DataFrame, cells: DataFrame) -> DataFrame:
+    """One row per zone and date that has cells. The distinct dates form one
+    small array (bounded by the calendar span, not by the data volume) that
+    each zone explodes; no join of two growing tables."""
+    dates = cells.agg(F.array_sort(F.collect_set("date")).alias("__dates"))
+    return zones.select("zone_id").crossJoin(F.broadcast(dates)).select("zone_id", F.explode("__dates").alias("date"))
+
+
 def zonal_rain(cells: DataFrame, zones: DataFrame) -> DataFrame:
     m = cell_zone_map(cells, zones)
-    dates = cells.select("date").distinct()
     stats = cells.join(m, ["lat", "lon"]).groupBy("zone_id", "date").agg(
         F.avg("value").alias("__m"), F.count("value").alias("valid_cells"))
-    spine = zones.select("zone_id").join(dates, how="cross")
+    spine = zone_date_spine(zones, cells)
     return spine.join(stats, ["zone_id", "date"], "left").select(
         "zone_id", "date", F.coalesce("__m", F.lit(0.0)).alias("mean_mm"),
         F.coalesce("valid_cells", F.lit(0)).cast("long").alias("valid_cells"))
