@@ -314,20 +314,39 @@ def weather_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                               F.when(unit_draw("reading_id", seed=SEED) < 0.2, "test").otherwise("train").alias("split"))
 
 
+def least_squares(df: DataFrame, features: list[str], label: str, alphas: dict[str, float]) -> list[tuple]:
+    """Least squares with an unpenalised intercept and ridge penalty α·Σβ²,
+    solved from the centred normal equations. One distributed aggregate
+    gathers n, the sums and the cross-products; only that small matrix
+    reaches the driver."""
+    cols = features + [label]
+    # covar_pop merges partial moments stably (no large raw sums to cancel)
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m_{c}") for c in cols]
+    aggs += [F.covar_pop(a, b).alias(f"c_{a}__{b}") for i, a in enumerate(cols) for b in cols[i:]]
+    r = df.agg(*aggs).first()
+    n = r["n"]
+    mean = np.array([r[f"m_{c}"] for c in cols])
+    k = len(cols)
+    cov = np.zeros((k, k))
+    for i, a in enumerate(cols):
+        for j in range(i, k):
+            cov[i, j] = cov[j, i] = r[f"c_{a}__{cols[j]}"] * n
+    xx, xy = cov[:-1, :-1], cov[:-1, -1]
+    out = []
+    for name, alpha in alphas.items():
+        beta = np.linalg.solve(xx + alpha * np.eye(len(features)), xy)
+        b0 = mean[-1] - mean[:-1] @ beta
+        out.append((name, "intercept", float(b0)))
+        out += [(name, c, float(v)) for c, v in zip(features, beta)]
+    return out
+
+
 def rain_linear(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     """Least-squares and ridge (α = 1) fits of precipitation on the five weather
     measures, unscaled, intercept unpenalised: one row per model and term."""
-    rows = weather_model_rows(spark, data_dir)
-    tr = rows.where(F.col("split") == "train")
-    n = tr.count()
-    out = []
-    for name, reg in [("ols", 0.0), ("ridge", alpha / n)]:
-        m = mdl.fit_pipeline(tr, WEATHER_INPUTS, LinearRegression(
-            featuresCol="features", labelCol="precipitation_mm", regParam=reg, elasticNetParam=0.0,
-            standardization=False, solver="normal", fitIntercept=True)).stages[-1]
-        out.append((name, "intercept", float(m.intercept)))
-        out += [(name, c, float(v)) for c, v in zip(WEATHER_INPUTS, m.coefficients.toArray())]
-    return spark.createDataFrame(out, "model string, term string, coefficient double")
+    tr = weather_model_rows(spark, data_dir).where(F.col("split") == "train")
+    recs = least_squares(tr, WEATHER_INPUTS, "precipitation_mm", {"ols": 0.0, "ridge": alpha})
+    return spark.createDataFrame(recs, "model string, term string, coefficient double")
 
 
 def rain_linear_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
