@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodlens.functions.geo import EARTH_RADIUS_M
@@ -237,7 +237,9 @@ def nearest_segment(points: DataFrame, keys: list[str], px: str, py: str, segs:
                                                                (cj + k % 3 - 1).cast("long").alias("__j")))).alias("__c")
                                   ).select(*keys, "__px", "__py", "__c.__i", "__c.__j")
         d = point_segment_distance(F.col("__px"), F.col("__py"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
-        best = probes.join(cells, ["__i", "__j"]).groupBy(*keys).agg(F.min(F.struct(d.alias("d"), F.col("__sid").alias("sid"))).alias("__best"))
+        cand = probes.join(cells, ["__i", "__j"]).select(*keys, F.struct(d.alias("d"), F.col("__sid").alias("sid")).alias("__best"))
+        w = Window.partitionBy(*keys).orderBy(F.col("__best.d"), F.col("__best.sid"))
+        best = cand.withColumn("__k", F.row_number().over(w)).where(F.col("__k") == 1).drop("__k")
         if not final:
             best = best.where(F.col("__best.d") < F.lit(b))
         best = best.checkpoint()

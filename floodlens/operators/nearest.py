@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodlens.functions.geo import geodesic_km
@@ -67,9 +67,11 @@ def nearest_point(
                             F.min("__qlon").alias("g"), F.max("__qlon").alias("h")))).first()
     out_cols = [left_lat, left_lon, "d2", right_id, *right_cols]
     if not s or not s["n"] or s["e"] is None:
-        schema_df = pts.crossJoin(cand).select(
-            F.col("__qlat").alias(left_lat), F.col("__qlon").alias(left_lon), F.lit(0.0).alias(distance_col),
-            F.col("__rid").alias(right_id), *[F.col(f"__r_{c}").alias(c) for c in right_cols])
+        types = dict(cand.dtypes)
+        schema_df = pts.select(
+            F.col("__qlat").alias(left_lat), F.col("__qlon").alias(left_lon), F.lit(None).cast("double").alias(distance_col),
+            F.lit(None).cast(types["__rid"]).alias(right_id),
+            *[F.lit(None).cast(types[f"__r_{c}"]).alias(c) for c in right_cols])
         return schema_df.limit(0)
     span = max(s["b"], s["f"]) - min(s["a"], s["e"])
     span = max(span, max(s["d"], s["h"]) - min(s["c"], s["g"]), 1e-9)
@@ -94,10 +96,12 @@ def nearest_point(
         else:
             d2 = geodesic_km("__qlat", "__qlon", "__rlat", "__rlon")
             safe = F.lit(0.9 * 110.5 * b) * F.cos(F.radians(F.least(F.abs(F.col("__qlat")) + 10.0, F.lit(89.0))))
-        best = (probes.join(bucketed, "__cell")
-                .groupBy("__qlat", "__qlon")
-                .agg(F.min(F.struct(d2.alias("d2"), F.col("__rid").alias("rid"),
-                                    *[F.col(f"__r_{c}").alias(c) for c in right_cols])).alias("__best")))
+        pairs = probes.join(bucketed, "__cell").select(
+            "__qlat", "__qlon", F.struct(d2.alias("d2"), F.col("__rid").alias("rid"),
+                                         *[F.col(f"__r_{c}").alias(c) for c in right_cols]).alias("__best"))
+        # best candidate per point: row_number() == 1 is limited before the shuffle
+        w = Window.partitionBy("__qlat", "__qlon").orderBy(F.col("__best.d2"), F.col("__best.rid"))
+        best = pairs.withColumn("__k", F.row_number().over(w)).where(F.col("__k") == 1).drop("__k")
         if not final:
             best = best.where(F.col("__best.d2") < safe)
         # Materialise each level in the shared checkpoint folder so the next

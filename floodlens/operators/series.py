@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], cols: list[str] | None = None) -> DataFrame:
-    """Newest row per key by `order` (e.g. timestamp, then id).
+    """Newest row per key by `order` (e.g. timestamp, then id), descending.
 
-    Written as max(struct(order..., rest...)) per key: a hash aggregate with a
-    map-side partial step, so a hot key (one city with a large share of rows)
-    sends one row per map task instead of all of its rows to one reducer.
+    Written as `row_number() == 1`: Spark plans a partial WindowGroupLimit
+    before the shuffle, so each map task forwards at most one row per key and
+    a hot key (one city with a large share of rows) never piles onto one
+    reducer. Null order values sort last.
     """
     cols = cols if cols is not None else [c for c in df.columns if c not in keys]
-    rest = [c for c in cols if c not in order]
-    packed = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("__row")
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols])
+    top = top_n_per_key(df, keys, [F.col(c).desc_nulls_last() for c in order], 1)
+    return top.select(*keys, *cols)
+
+
+def first_per_key(df: DataFrame, keys: list[str], order: list[Column], cols: list[str] | None = None) -> DataFrame:
+    """The first row per key by `order` (ascending columns by default)."""
+    cols = cols if cols is not None else [c for c in df.columns if c not in keys]
+    return top_n_per_key(df, keys, order, 1).select(*keys, *cols)
 
 
 def top_n_per_key(df: DataFrame, keys: list[str], order: list[Column], n: int, rank_col: str = "__rn") -> DataFrame:

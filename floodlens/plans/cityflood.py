@@ -23,9 +23,9 @@ def build_city_flood_table(payloads: DataFrame, places: DataFrame) -> DataFrame:
     then lowest payload_id; negative fill values are null), with full-window
     3- and 7-row sums, two lags and the city flood rule; incomplete rows dropped."""
     e = pl.daily_map_entries(payloads).where(F.col("date").isNotNull())
-    best = e.groupBy("place_id", "date").agg(F.min(F.struct("fetched_at", "payload_id", "rain_mm")).alias("b"))
+    best = series.first_per_key(e, ["place_id", "date"], [F.col("fetched_at"), F.col("payload_id")], ["rain_mm"])
     daily = best.select("place_id", "date",
-                        F.when(F.col("b.rain_mm") < 0, F.lit(None).cast("double")).otherwise(F.col("b.rain_mm")).alias("rain_mm"))
+                        F.when(F.col("rain_mm") < 0, F.lit(None).cast("double")).otherwise(F.col("rain_mm")).alias("rain_mm"))
     keys = ["place_id"]
     feats = daily.select(
         "place_id", "date", "rain_mm",

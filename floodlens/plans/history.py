@@ -28,15 +28,16 @@ def merge_history(rain_daily: DataFrame) -> DataFrame:
     """One row per station and day; the earliest delivery wins, negative (fill)
     rain becomes null, `revisions` counts the later distinct deliveries.
 
-    min(struct(fetched_at, ...)) per (station, day) is a partial aggregate, so
-    repeated deliveries collapse map-side before the shuffle."""
-    best = rain_daily.groupBy("station_id", "date").agg(
-        F.min(F.struct("fetched_at", "city", "lat", "lon", "rain_mm", "source")).alias("b"),
-        F.count_distinct("fetched_at").alias("__n"))
-    return best.select(
-        "station_id", "date", "b.city", "b.lat", "b.lon",
-        F.when(F.col("b.rain_mm") < 0, F.lit(None).cast("double")).otherwise(F.col("b.rain_mm")).alias("rain_mm"),
-        "b.source", "b.fetched_at", (F.col("__n") - 1).cast("int").alias("revisions"))
+    Both steps are windows over (station, day), groups of a few deliveries,
+    sharing one shuffle; rows equal in station, day and fetch time are copies,
+    so the choice among them does not matter."""
+    day = Window.partitionBy("station_id", "date")
+    ranked = rain_daily.withColumn("__rn", F.row_number().over(day.orderBy("fetched_at"))).withColumn(
+        "__n", F.size(F.collect_set("fetched_at").over(day)))
+    return ranked.where(F.col("__rn") == 1).select(
+        "station_id", "date", "city", "lat", "lon",
+        F.when(F.col("rain_mm") < 0, F.lit(None).cast("double")).otherwise(F.col("rain_mm")).alias("rain_mm"),
+        "source", "fetched_at", (F.col("__n") - 1).cast("int").alias("revisions"))
 
 
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,8 +348,10 @@ from (select unnest(range(0, 20)) bin) g cross join b left join c on g.bin = c.b
 
 def station_positions(rain_daily: DataFrame) -> DataFrame:
     """Each station's lowest (lat, lon) and lowest city value."""
-    return rain_daily.groupBy("station_id").agg(F.min(F.struct("lat", "lon")).alias("p"), F.min("city").alias("city")
-                                                ).select("station_id", "p.lat", "p.lon", "city")
+    pos = series.first_per_key(rain_daily.select("station_id", "lat", "lon"), ["station_id"],
+                               [F.col("lat").asc_nulls_last(), F.col("lon").asc_nulls_last()], ["lat", "lon"])
+    city = rain_daily.groupBy("station_id").agg(F.min("city").alias("city"))
+    return pos.join(city, "station_id")
 
 
 def station_terrain(rain_daily: DataFrame, terrain: DataFrame) -> DataFrame:

@@ -135,20 +135,21 @@ def prefer_rain_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's current satellite rain by source priority: the latest
     'archive' row, else the latest 'forecast' row, else zeros tagged FAILED.
 
-    One aggregate per city over (priority, timestamp, reading_id)."""
+    The first row per city by (priority, timestamp, reading_id), limited per key
+    before the shuffle."""
     r = read_table(spark, data_dir, "rain_log").where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
     prio = F.when(F.col("source") == "archive", 2).when(F.col("source") == "forecast", 1).otherwise(0)
-    best = r.groupBy("city").agg(F.max(F.struct(
-        prio.alias("prio"), "timestamp", "reading_id", "source", "rainfall_mm", "hourly_max_mm", "hours_with_rain")).alias("b"))
-    ok = F.col("b.prio") > 0
+    best = series.top_n_per_key(r.withColumn("prio", prio), ["city"],
+                                [F.col("prio").desc(), F.col("timestamp").desc(), F.col("reading_id").desc()], 1)
+    ok = F.col("prio") > 0
     return best.select(
         "city",
-        F.when(ok, F.col("b.source")).otherwise(F.lit("FAILED")).alias("source"),
-        F.when(ok, F.col("b.reading_id")).alias("reading_id"),
-        F.when(ok, F.col("b.timestamp")).alias("timestamp"),
-        F.when(ok, F.col("b.rainfall_mm")).otherwise(F.lit(0.0)).alias("rainfall_mm"),
-        F.when(ok, F.col("b.hourly_max_mm")).otherwise(F.lit(0.0)).alias("hourly_max_mm"),
-        F.when(ok, F.col("b.hours_with_rain")).otherwise(F.lit(0)).alias("hours_with_rain"),
+        F.when(ok, F.col("source")).otherwise(F.lit("FAILED")).alias("source"),
+        F.when(ok, F.col("reading_id")).alias("reading_id"),
+        F.when(ok, F.col("timestamp")).alias("timestamp"),
+        F.when(ok, F.col("rainfall_mm")).otherwise(F.lit(0.0)).alias("rainfall_mm"),
+        F.when(ok, F.col("hourly_max_mm")).otherwise(F.lit(0.0)).alias("hourly_max_mm"),
+        F.when(ok, F.col("hours_with_rain")).otherwise(F.lit(0)).alias("hours_with_rain"),
     )
 
 
