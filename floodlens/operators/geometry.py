@@ -211,6 +211,8 @@ def nearest_segment(points: DataFrame, keys: list[str], px: str, py: str, segs:
     pts = points.select(*keys, F.col(px).alias("__px"), F.col(py).alias("__py")).where(
         F.col("__px").isNotNull() & F.col("__py").isNotNull())
     s = segs.select(F.col(seg_id).alias("__sid"), "x1", "y1", "x2", "y2")
+    # read by the sizing step and by every level: materialise both sides once
+    pts, s = pts.checkpoint(), s.checkpoint()
     if extent is None or initial_cell is None:
         st = (s.agg(F.count(F.lit(1)).alias("n"), F.min(F.least("x1", "x2")).alias("a"), F.max(F.greatest("x1", "x2")).alias("b"),
                     F.min(F.least("y1", "y2")).alias("c"), F.max(F.greatest("y1", "y2")).alias("d"))
@@ -341,3 +343,13 @@ def line_segments(lines: DataFrame, id_col: str, geom: str = "geometry") -> Data
     """Segments of (multi)line geometries: (seg_id struct, id, x1, y1, x2, y2)."""
     e = edges(lines, id_col, geom)
     return e.select(F.struct(id_col, "part", "ring", "idx").alias("seg_id"), id_col, "x1", "y1", "x2", "y2")
+
+
+def regular_grid(spark, lat0: float, lat1: float, lon0: float, lon1: float, step: float) -> DataFrame:
+    """Lattice of points over a box at a fixed step (edges included), built from
+    spark.range and integer arithmetic."""
+    n_lat = int(math.floor((lat1 - lat0) / step + 1e-9)) + 1
+    n_lon = int(math.floor((lon1 - lon0) / step + 1e-9)) + 1
+    r = spark.range(n_lat * n_lon)
+    return r.select(F.col("id").alias("point_id"), (F.lit(lat0) + F.floor(F.col("id") / n_lon) * step).alias("lat"),
+                    (F.lit(lon0) + (F.col("id") % n_lon) * step).alias("lon"))

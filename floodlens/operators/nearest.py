@@ -59,6 +59,9 @@ def nearest_point(
     cand = right.select(F.col(right_id).alias("__rid"), F.col(right_lat).alias("__rlat"),
                         F.col(right_lon).alias("__rlon"), *[F.col(c).alias(f"__r_{c}") for c in right_cols]).where(
         F.col("__rlat").isNotNull() & F.col("__rlon").isNotNull())
+    # Both sides are read by every level and by the sizing step: materialise
+    # them once so their upstream plans (often aggregates) run a single time.
+    pts, cand = pts.checkpoint(), cand.checkpoint()
 
     # One small aggregate sizes the grid: extent of both sides, count of candidates.
     s = (cand.agg(F.count(F.lit(1)).alias("n"), F.min("__rlat").alias("a"), F.max("__rlat").alias("b"),

@@ -182,3 +182,44 @@ def rank_rows(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     per partition move; the rank window then runs over those k rows."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def density_grid(df: DataFrame, x: str, y: str, x_edges: list[float], y_edges: list[float],
+                 weight: str | None = None) -> DataFrame:
+    """2-D counts (or weight sums) over left-closed bins of x and y; values
+    outside the outer edges are left out."""
+    def bucket(c: str, edges: list[float]) -> Column:
+        expr = F.lit(None).cast("int")
+        for i in range(len(edges) - 2, -1, -1):
+            last = i == len(edges) - 2
+            inside = (F.col(c) >= edges[i]) & ((F.col(c) <= edges[i + 1]) if last else (F.col(c) < edges[i + 1]))
+            expr = F.when(inside, F.lit(i)).otherwise(expr)
+        return expr
+    b = df.select(bucket(x, x_edges).alias("x_bin"), bucket(y, y_edges).alias("y_bin"),
+                  (F.col(weight) if weight else F.lit(1)).alias("__w")).where("x_bin is not null and y_bin is not null")
+    return b.groupBy("x_bin", "y_bin").agg(F.sum("__w").alias("value"))
+
+
+def binned_stats(df: DataFrame, col: str, edges: list[float], labels: list[str], value: str | None = None) -> DataFrame:
+    """Count and mean of `value` per right-closed bin (edges[i], edges[i+1]]."""
+    band = F.lit(None).cast("string")
+    for i in range(len(labels) - 1, -1, -1):
+        band = F.when((F.col(col) > edges[i]) & (F.col(col) <= edges[i + 1]), F.lit(labels[i])).otherwise(band)
+    out = df.select(band.alias("bin"), (F.col(value) if value else F.lit(None).cast("double")).alias("__v"))
+    return out.where(F.col("bin").isNotNull()).groupBy("bin").agg(F.count(F.lit(1)).alias("count"),
+                                                                  F.avg("__v").alias("mean"))
+
+
+def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:
+    """Least-squares line y = slope·x + intercept over rows with both values."""
+    return df.agg(F.regr_slope(F.col(y), F.col(x)).alias("slope"), F.regr_intercept(F.col(y), F.col(x)).alias("intercept"),
+                  F.regr_count(F.col(y), F.col(x)).alias("n"))
+
+
+def risk_overview(df: DataFrame, score: str) -> DataFrame:
+    """Over scored rows: count, mean score, and rows per right-closed level
+    Low (−1, 50], Warning (50, 80], Critical (80, 100]."""
+    s = F.col(score)
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.avg(s).alias("mean_score"),
+                  F.count_if((s > -1) & (s <= 50)).alias("low"), F.count_if((s > 50) & (s <= 80)).alias("warning"),
+                  F.count_if((s > 80) & (s <= 100)).alias("critical"))
