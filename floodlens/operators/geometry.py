@@ -199,7 +199,7 @@ def point_segment_distance(px: Column, py: Column, x1: Column, y1: Column, x2: C
 
 
 def nearest_segment(points: DataFrame, keys: list[str], px: str, py: str, segs: DataFrame, seg_id: str,
-                    initial_cell: float | None = None, extent: float | None = None) -> DataFrame:
+                    initial_cell: float | None = None, extent: float | None = None, with_id: bool = True) -> DataFrame:
     """Per point, the least planar distance to any segment (x1, y1, x2, y2),
     ties to the lowest `seg_id`: (keys..., distance, seg_id).
 
@@ -239,9 +239,16 @@ def nearest_segment(points: DataFrame, keys: list[str], px: str, py: str, segs:
                                                                (cj + k % 3 - 1).cast("long").alias("__j")))).alias("__c")
                                   ).select(*keys, "__px", "__py", "__c.__i", "__c.__j")
         d = point_segment_distance(F.col("__px"), F.col("__py"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
-        cand = probes.join(cells, ["__i", "__j"]).select(*keys, F.struct(d.alias("d"), F.col("__sid").alias("sid")).alias("__best"))
-        w = Window.partitionBy(*keys).orderBy(F.col("__best.d"), F.col("__best.sid"))
-        best = cand.withColumn("__k", F.row_number().over(w)).where(F.col("__k") == 1).drop("__k")
+        cand = probes.join(cells, ["__i", "__j"]).select(*keys, d.alias("__d"), "__sid")
+        if with_id:
+            # nearest segment per point, ties to the lowest id; limited per key before the shuffle
+            w = Window.partitionBy(*keys).orderBy(F.col("__d"), F.col("__sid"))
+            best = cand.withColumn("__k", F.row_number().over(w)).where(F.col("__k") == 1).select(
+                *keys, F.struct(F.col("__d").alias("d"), F.col("__sid").alias("sid")).alias("__best"))
+        else:
+            # distance only: a hash aggregate with a map-side partial
+            best = cand.groupBy(*keys).agg(F.min("__d").alias("__dmin")).select(
+                *keys, F.struct(F.col("__dmin").alias("d"), F.lit(None).alias("sid")).alias("__best"))
         if not final:
             best = best.where(F.col("__best.d") < F.lit(b))
         best = best.checkpoint()
