@@ -128,3 +128,21 @@ def test_assign_watershed_brute_force(spark, data_dir):
                        for z, parts in ws.items())
             (zid, (how, dist)), = got[p.place_id].items()
             assert how == "nearest" and math.isclose(dist, best[0], rel_tol=1e-9) and zid == best[1]
+
+
+def test_terrain_river_distance_brute_force(spark, data_dir):
+    from floodlens.functions.geo import EARTH_RADIUS_M as R
+    from floodlens.plans import regional
+
+    def proj(x, y):
+        return R * math.radians(x), R * math.log(math.tan(math.pi / 4 + math.radians(y) / 2))
+
+    rivers = spark.read.parquet(os.path.join(data_dir, "rivers.parquet")).collect()
+    segs = [(proj(a.x, a.y), proj(b.x, b.y)) for r in rivers for part in r.geometry.parts for ring in part
+            for a, b in zip(ring[:-1], ring[1:])]
+    rows = regional.terrain_table(spark, data_dir).select("lat", "lon", "river_distance_m").collect()
+    assert rows
+    for r in rows[::7]:
+        q = proj(r.lon, r.lat)
+        want = min(ref.seg_distance(q, a, b) for a, b in segs)
+        assert math.isclose(r.river_distance_m, want, rel_tol=1e-9, abs_tol=1e-6)
