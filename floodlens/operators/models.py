@@ -15,13 +15,21 @@ from pyspark.sql import functions as F
 from floodlens.session import checkpoint_dir
 
 
-def model_path(spark: SparkSession, name: str, data_dir: str) -> str:
+def model_path(spark: SparkSession, name: str, data_dir: str, spec: str = "") -> str:
     """Where a model fitted on `data_dir` is stored: under the shared
-    checkpoint folder, keyed by model name and input folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    checkpoint folder, keyed by model name, input folder and `spec` (a text
+    describing rows, features and settings), so a changed setup never loads a
+    model fitted under another."""
+    tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{spec}".encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark).rstrip('/')}/models/{name}-{tag}"
 
 
+def estimator_spec(estimator, features: list[str], rows: str = "") -> str:
+    """Stable description of an estimator's explicit settings and inputs."""
+    params = sorted((p.name, repr(v)) for p, v in estimator.extractParamMap().items())
+    return f"{type(estimator).__name__}|{params}|{features}|{rows}"
+
+
 def fit_pipeline(train: DataFrame, features: list[str], estimator, features_col: str = "features") -> PipelineModel:
     """Assemble the named feature columns and fit `estimator`; the saved
     pipeline keeps the assembler, so the feature names travel with the model."""

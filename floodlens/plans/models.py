@@ -117,7 +117,7 @@ def boosted_estimator() -> GBTClassifier:
 def boosted_model(spark: SparkSession, data_dir: str, rows: DataFrame | None = None):
     """The saved boosted flood model (fitted once per input folder)."""
     rows = rows if rows is not None else model_rows(spark, data_dir)
-    path = mdl.model_path(spark, "flood_boosted", data_dir)
+    path = mdl.model_path(spark, "flood_boosted", data_dir, mdl.estimator_spec(boosted_estimator(), FEATURES, "train"))
     train = rows.where(F.col("split") == "train")
     # boosting runs one pass per tree level over a materialised, compact input
     return mdl.load_or_fit(spark, path, lambda: mdl.fit_pipeline(train.repartition(2).checkpoint(), FEATURES,
@@ -367,7 +367,8 @@ def rain_boosted_model(spark: SparkSession, data_dir: str, with_month: bool):
         rows = rows.where(F.col("timestamp").isNotNull()).withColumn("month", F.month("timestamp").cast("double"))
     est = GBTRegressor(featuresCol="features", labelCol="precipitation_mm", maxIter=300, maxDepth=6, stepSize=0.05,
                        seed=SEED)
-    path = mdl.model_path(spark, f"rain_boosted_{'month' if with_month else 'plain'}", data_dir)
+    path = mdl.model_path(spark, f"rain_boosted_{'month' if with_month else 'plain'}", data_dir,
+                          mdl.estimator_spec(est, feats, "train without sensor anomalies"))
     # Readings that fail the sensor check (rain above 800 mm, humidity outside
     # 0–100 %) are impossible values; squared-loss boosting would chase them,
     # so they are left out of training. Every test row is still scored.
@@ -413,7 +414,7 @@ def seasonal_model(spark: SparkSession, data_dir: str, rows: DataFrame | None =
     rows = rows if rows is not None else seasonal_rows(spark, data_dir)
     est = GBTRegressor(featuresCol="features", labelCol="rain_mm", maxIter=60, maxDepth=5, stepSize=0.1,
                        lossType="absolute", seed=SEED)
-    path = mdl.model_path(spark, "seasonal_rain", data_dir)
+    path = mdl.model_path(spark, "seasonal_rain", data_dir, mdl.estimator_spec(est, SEASONAL_FEATURES, "train"))
     return mdl.load_or_fit(spark, path, lambda: mdl.fit_pipeline(rows.where(F.col("split") == "train"),
                                                                 SEASONAL_FEATURES, est))
 
