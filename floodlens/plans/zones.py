@@ -293,3 +293,50 @@ with e as (select try_strptime(format('{:04d}-{:02d}-{:02d}', start_year, coales
 select distinct e.date, z.name as state from e join zones z on z.kind = 'state' and z.name is not null and contains(e.loc, z.name)
 where e.date is not null
 """
+
+
+ZONES_FIXED_AXES_SQL = """
+with z as (select zone_id, geometry,
+  coalesce(list_bool_and(list_transform(flatten(flatten(geometry.parts)), lambda v: v.x < v.y)), false) as swapped from zones),
+g as (select zone_id, swapped, case when swapped then {'kind': geometry.kind, 'parts': list_transform(geometry.parts,
+    lambda p: list_transform(p, lambda r: list_transform(r, lambda v: {'x': v.y, 'y': v.x})))} else geometry end as geometry from z)
+select zone_id, swapped, geometry,
+  list_min(list_transform(flatten(flatten(geometry.parts)), lambda v: v.x)) as min_x,
+  list_max(list_transform(flatten(flatten(geometry.parts)), lambda v: v.x)) as max_x,
+  list_min(list_transform(flatten(flatten(geometry.parts)), lambda v: v.y)) as min_y,
+  list_max(list_transform(flatten(flatten(geometry.parts)), lambda v: v.y)) as max_y from g
+"""
+
+
+def _orient_sql(ax: str, ay: str, bx: str, by: str, cx: str, cy: str) -> str:
+    return f"(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
+
+
+VALID_ZONES_SQL = f"""
+with g as ({ZONES_FIXED_AXES_SQL}),
+p as (select zone_id, geometry, unnest(range(len(geometry.parts))) as pi from g),
+r as (select zone_id, pi, unnest(range(len(geometry.parts[pi + 1]))) as ri, geometry.parts[pi + 1] as part from p),
+v as (select zone_id, pi, ri, part[ri + 1] as verts from r),
+rc as (select zone_id,
+    bool_or(len(verts) = 0 or verts[1] != verts[len(verts)]) as unclosed,
+    bool_or(len(verts) < 4) as short,
+    bool_or(coalesce(list_sum(list_transform(range(len(verts)), lambda i: verts[i + 1].x * verts[(i + 1) % len(verts) + 1].y
+      - verts[(i + 1) % len(verts) + 1].x * verts[i + 1].y)), 0) = 0) as empty
+  from v group by zone_id),
+ed as (select zone_id, pi, ri, len(verts) as n, unnest(range(len(verts) - 1)) as idx, verts from v where len(verts) >= 2),
+e as (select zone_id, pi, ri, n, idx, verts[idx + 1].x x1, verts[idx + 1].y y1, verts[idx + 2].x x2, verts[idx + 2].y y2 from ed),
+o as (select a.zone_id,
+    {_orient_sql('a.x1', 'a.y1', 'a.x2', 'a.y2', 'b.x1', 'b.y1')} o1, {_orient_sql('a.x1', 'a.y1', 'a.x2', 'a.y2', 'b.x2', 'b.y2')} o2,
+    {_orient_sql('b.x1', 'b.y1', 'b.x2', 'b.y2', 'a.x1', 'a.y1')} o3, {_orient_sql('b.x1', 'b.y1', 'b.x2', 'b.y2', 'a.x2', 'a.y2')} o4,
+    greatest(a.x1, a.x2) >= least(b.x1, b.x2) and greatest(b.x1, b.x2) >= least(a.x1, a.x2)
+      and greatest(a.y1, a.y2) >= least(b.y1, b.y2) and greatest(b.y1, b.y2) >= least(a.y1, a.y2) as overlap
+  from e a join e b on a.zone_id = b.zone_id and a.pi = b.pi and (a.ri < b.ri or (a.ri = b.ri and a.idx < b.idx))
+  where not (a.ri = b.ri and (b.idx - a.idx = 1 or (a.idx = 0 and b.idx = a.n - 2)))),
+x as (select distinct zone_id from o where case when o1 = 0 and o2 = 0 and o3 = 0 and o4 = 0 then overlap
+  else o1 * o2 <= 0 and o3 * o4 <= 0 end),
+reason as (select g.zone_id, case when g.geometry.kind not in ('Polygon', 'MultiPolygon') then 'kind'
+    when coalesce(rc.unclosed, false) then 'unclosed' when coalesce(rc.short, false) then 'short'
+    when coalesce(rc.empty, false) then 'empty' when x.zone_id is not null then 'crossing' end as reason
+  from g left join rc on g.zone_id = rc.zone_id left join x on g.zone_id = x.zone_id)
+select zone_id, reason is null as valid, reason from reason
+"""

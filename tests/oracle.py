@@ -41,12 +41,12 @@ def _norm_value(v):
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "astimezone"):
         import datetime as dt
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "asDict"):  # a struct from Spark: compare as field/value pairs, like DuckDB's dicts
+        return tuple(sorted((k, _norm_value(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm_value(x) for x in v)
     return v
 
 
