@@ -340,3 +340,35 @@ reason as (select g.zone_id, case when g.geometry.kind not in ('Polygon', 'Multi
   from g left join rc on g.zone_id = rc.zone_id left join x on g.zone_id = x.zone_id)
 select zone_id, reason is null as valid, reason from reason
 """
+
+
+ZONES_IN_BOX_SQL = f"""
+with vz as ({VALID_ZONES_SQL}),
+g as (select f.zone_id, f.geometry from ({ZONES_FIXED_AXES_SQL}) f join vz on f.zone_id = vz.zone_id where vz.valid),
+p as (select zone_id, geometry, unnest(range(len(geometry.parts))) as pi from g),
+r as (select zone_id, pi, unnest(range(len(geometry.parts[pi + 1]))) as ri, geometry.parts[pi + 1] as part from p),
+v as (select zone_id, pi, ri, part[ri + 1] as verts from r),
+ed as (select zone_id, pi, unnest(range(len(verts) - 1)) as idx, verts from v where len(verts) >= 2),
+e as (select zone_id, pi, verts[idx + 1].x x1, verts[idx + 1].y y1, verts[idx + 2].x x2, verts[idx + 2].y y2 from ed),
+vin as (select distinct zone_id from e where (x1 between 68 and 75 and y1 between 20 and 24.5)
+  or (x2 between 68 and 75 and y2 between 20 and 24.5)),
+box as (select * from (values (68.0, 20.0, 75.0, 20.0), (75.0, 20.0, 75.0, 24.5), (75.0, 24.5, 68.0, 24.5),
+  (68.0, 24.5, 68.0, 20.0)) t(bx1, by1, bx2, by2)),
+o as (select e.zone_id,
+    {_orient_sql('x1', 'y1', 'x2', 'y2', 'bx1', 'by1')} o1, {_orient_sql('x1', 'y1', 'x2', 'y2', 'bx2', 'by2')} o2,
+    {_orient_sql('bx1', 'by1', 'bx2', 'by2', 'x1', 'y1')} o3, {_orient_sql('bx1', 'by1', 'bx2', 'by2', 'x2', 'y2')} o4,
+    greatest(x1, x2) >= least(bx1, bx2) and greatest(bx1, bx2) >= least(x1, x2)
+      and greatest(y1, y2) >= least(by1, by2) and greatest(by1, by2) >= least(y1, y2) as overlap from e, box),
+cr as (select distinct zone_id from o where case when o1 = 0 and o2 = 0 and o3 = 0 and o4 = 0 then overlap
+  else o1 * o2 <= 0 and o3 * o4 <= 0 end),
+par as (select zone_id, pi,
+    sum(case when (y1 > 20) != (y2 > 20) and 68 < x1 + (20 - y1) * (x2 - x1) / (y2 - y1) then 1 else 0 end) % 2 = 1 as odd,
+    bool_or(abs({_orient_sql('x1', 'y1', 'x2', 'y2', '68.0', '20.0')}) <= 1e-9 * sqrt((x2 - x1) ^ 2 + (y2 - y1) ^ 2)
+      and 68 between least(x1, x2) - 1e-9 and greatest(x1, x2) + 1e-9
+      and 20 between least(y1, y2) - 1e-9 and greatest(y1, y2) + 1e-9) as onb
+  from e group by zone_id, pi),
+cin as (select zone_id from par group by zone_id having bool_or(odd) or bool_or(onb)),
+keep as (select zone_id from vin union select zone_id from cr union select zone_id from cin)
+select z.zone_id, z.name, z.kind from zones z where z.zone_id in (select zone_id from keep)
+  and z.zone_id in (select zone_id from g)
+"""
