@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -18,6 +17,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.retainedExecutions": "50",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Local runs keep executors inside the driver JVM, so it needs the heap a
@@ -25,35 +25,30 @@ DEFAULT_CONF = {
 LOCAL_CONF = {"spark.driver.memory": "12g"}
 
 
-def build_session(master: str = "local[*]", app: str = "floodlens", shuffle_partitions: int = 8) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+def build_session(master: str = "local[*]", app: str = "floodlens", shuffle_partitions: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults. The number of
+    shuffle partitions is the cluster's own unless given."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF, **(LOCAL_CONF if master.startswith("local") else {}))
     for key, value in conf.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in spark.checkpoint.dir.
+    """The shared folder for checkpoints, saved models and staged output.
 
-    A cluster names a folder every executor can reach. Only when the setting is
-    unset (local runs and tests) does this pick a fresh scratch folder and
-    record it on the session.
+    A cluster names it in spark.checkpoint.dir, where every executor can reach
+    it. Local runs may leave the setting out and get a fresh scratch folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="floodlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
-    return current
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint folder for a job's staged output."""
-    base = checkpoint_dir(spark)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base) if os.path.isdir(base) else f"{base.rstrip('/')}/{name}"
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="floodlens-ckpt-"))
+    return configured or context.getCheckpointDir()
