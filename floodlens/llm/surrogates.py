@@ -175,9 +175,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = docs.select("text").select(F.sha2("text", 256).alias("digest"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)).alias("mentions"))
     found = found.where(F.size("mentions") > 0).dropDuplicates(["digest"]).checkpoint()
     placed = found.select("digest", F.posexplode("mentions").alias("place", "mention"))
-    new = replacements(placed.select("mention").distinct(), key)
+    # Written before each join, so that Spark can split a mention or text that very many documents share.
+    new = replacements(placed.select("mention").distinct(), key).checkpoint()
     lists = placed.join(new, "mention").groupBy("digest").agg(
-        F.array_sort(F.collect_list(F.struct("place", "new")))["new"].alias("new"))
+        F.array_sort(F.collect_list(F.struct("place", "new")))["new"].alias("new")).checkpoint()
     gaps = F.split("row.text", PERSONAL, -1)
     changed = F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get("new", i), F.lit("")))), "")
     return keyed.join(lists, "digest", "left").select(*(
