@@ -120,7 +120,14 @@ class Page:
         self.marker = ""
         self.indent = 0
 
-    def end_line(self) -> None:
+    def end_line(self, as_is: bool = False) -> None:
+        """End the line being filled, if it shows anything. `as_is` keeps its spaces."""
+        if as_is:
+            text = "".join(self.inline).rstrip()
+            self.inline.clear()
+            if text:
+                self.add(text)
+            return
         text = SPACE.sub(" ", "".join(self.inline)).strip(" \t\n\r\f").replace("\xa0", " ")
         self.inline.clear()
         if text:
@@ -184,10 +191,9 @@ def visible_text(html: str | None) -> str:
         if entering:
             if node.hidden():
                 continue
-            if tag == "br":
-                page.end_line()
+            if tag == "br" or tag in BLOCKS:
+                page.end_line(pre > 0)
             if tag in BLOCKS:
-                page.end_line()
                 page.gap |= tag in SPACED and not (tag in ("ul", "ol") and lists)
             if tag in ("ul", "ol", "menu"):
                 lists.append(0 if tag == "ol" else None)
@@ -218,7 +224,7 @@ def visible_text(html: str | None) -> str:
             tables[-1][-1].append((text, min(1000, max(1, int(span))) if span.isdecimal() else 1))
             continue
         if tag in BLOCKS:
-            page.end_line()
+            page.end_line(pre > 0)
             page.gap |= tag in SPACED and not (tag in ("ul", "ol") and len(lists) > 1)
         if tag in ("ul", "ol", "menu"):
             lists.pop()
