@@ -71,8 +71,8 @@ class TreeBuilder(HTMLParser):
             self.count[node.tag] -= 1
         del self.open[depth:]
 
-    def end(self, tags: set[str], limits: set[str]) -> None:
-        """Close the innermost open element of `tags` inside the nearest limit."""
+    def end(self, tags: set[str], limits: set[str], innermost: bool = False) -> None:
+        """Close the open elements of `tags` inside the nearest limit, or the last one."""
         if not any(self.count.get(t) for t in tags):
             return
         found = None
@@ -80,6 +80,8 @@ class TreeBuilder(HTMLParser):
             tag = self.open[depth].tag
             if tag in tags:
                 found = depth
+                if innermost:
+                    break
             elif tag in limits:
                 break
         if found:
@@ -104,7 +106,7 @@ class TreeBuilder(HTMLParser):
         if tag == "br":
             self.open[-1].children.append(Node("br", {}))
         elif tag not in ("html", "body"):
-            self.end({tag}, set() if tag == "table" else {"table"} if tag in BLOCKS else {"td", "th", "table"})
+            self.end({tag}, set() if tag == "table" else {"table"} if tag in BLOCKS else {"td", "th", "table"}, innermost=True)
 
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)

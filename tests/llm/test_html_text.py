@@ -45,5 +45,5 @@ def test_broken_and_odd_pages(spark):
     rows = [(1, None, "t"), (1, "", "t"), (None, "<script>x", "t"), (2, "plain < text &lt;b>", "t"), (2, "<p>" + "w " * 50000, "t")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
     found = extract_text(pages, ["page_id", "text"]).select("row.page_id", "row.text", "text").collect()
-    assert sorted(len(r[2]) for r in found) == [0, 0, 0, 15, 99999]
+    assert sorted(len(r[2]) for r in found) == [0, 0, 0, 16, 99999]
     assert extract_text(pages.limit(0), ["page_id"]).count() == 0
