@@ -42,6 +42,11 @@ def catalog(tiles: DataFrame) -> DataFrame:
                       "x0", "y0")
 
 
+def dated_files(tiles: DataFrame) -> DataFrame:
+    """The dates that have a usable file, one row each, from file names alone."""
+    return catalog(tiles).where(F.col("status") == "ok").select("date").distinct()
+
+
 def usable_tiles(tiles: DataFrame) -> DataFrame:
     """Dated, visible, first copy per date and position; with the tile date."""
     cat = catalog(tiles).where((F.col("status") == "ok") & ~F.col("surplus")).select("tile_id", "date")

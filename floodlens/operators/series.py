@@ -82,15 +82,3 @@ def trailing_samples(df: DataFrame, key: str, order: str, value: str, n: int, st
             .withColumn("history", hist)
             .withColumn("static", first_static)
             .where(F.size("history") == n))
-
-
-def cap_per_site(df: DataFrame, site_cols: list[str], order: str, budget: int, seq_len: int = 14) -> DataFrame:
-    """When the table holds more than `budget` rows, keep each site's earliest
-    max(seq_len + 5, budget // sites) rows (sites are positions at 4 decimals);
-    otherwise keep every row."""
-    keys = [F.round(F.col(c), 4).alias(f"__s{i}") for i, c in enumerate(site_cols)]
-    stats = df.agg(F.count(F.lit(1)).alias("__rows"), F.count_distinct(*keys).alias("__sites"))
-    k = F.greatest(F.lit(seq_len + 5), (F.lit(budget) / F.col("__sites")).cast("long"))
-    w = Window.partitionBy(*[F.round(F.col(c), 4) for c in site_cols]).orderBy(order)
-    ranked = df.withColumn("__rn", F.row_number().over(w)).crossJoin(F.broadcast(stats))
-    return ranked.where((F.col("__rows") <= budget) | (F.col("__rn") <= k)).drop("__rn", "__rows", "__sites")

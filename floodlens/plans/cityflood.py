@@ -11,7 +11,7 @@ from floodlens.functions.rules import flood_label, monsoon
 from floodlens.operators import profile, series
 from floodlens.plans import feeds
 from floodlens.sources import payloads as pl
-from floodlens.sources.sinks import replace_table
+from floodlens.sources.sinks import replace_table, stored_table
 from floodlens.sources.tables import read_table
 
 CITY_FLOOD_COLUMNS = ["place_id", "city", "date", "year", "month", "day_of_year", "monsoon", "rain_mm", "rain3_mm",
@@ -89,14 +89,8 @@ def update_city_flood_table(spark: SparkSession, data_dir: str, table_path: str,
     `table_path` (partitioned by year). The merged table is staged first and
     then swapped in, so a rerun after a stop leaves the same table."""
     new = city_flood_frame(spark, data_dir)
-    try:
-        stored = spark.read.parquet(table_path)
-    except Exception:  # no stored table yet
-        stored = None
-    merged = merge_into_stored(new, stored, ["place_id", "date"])
-    staged = f"{staging_root.rstrip('/')}/city-flood-staged"
-    merged.write.mode("overwrite").partitionBy("year").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").partitionBy("year").parquet(table_path)
+    merged = merge_into_stored(new, stored_table(spark, table_path), ["place_id", "date"])
+    replace_table(merged, table_path, staging_root, ["year"])
     return spark.read.parquet(table_path)
 
 

@@ -626,41 +626,20 @@ MONTHLY_NORMAL_RAIN_MM = [0.3, 0.2, 0.1, 0.2, 1.5, 15, 25, 22, 10, 2, 0.5, 0.2]
 
 def analog_series(spark: SparkSession, data_dir: str, start: str = "2026-06-01", end: str = "2026-06-30",
                   base_year: int = 2024) -> DataFrame:
-    """A future daily rain series per station built from the same dates of a
-    base year: when the station has at least half of the base-year days, day
-    i takes the i-th base row (repeating a short series); otherwise the
-    station's own mean for that calendar month, else the monthly normal.
-    A trailing 3-row sum is added."""
-    m = merged_history(spark, data_dir)
-    s, e = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-
-    def base_day(d: dt.date) -> dt.date:
-        try:
-            return d.replace(year=base_year)
-        except ValueError:  # 29 February in a common year
-            return d.replace(year=base_year, day=28)
-
-    b0, b1 = base_day(s), base_day(e)
-    days = (e - s).days + 1
-    lo, hi = int(b0.strftime("%Y%m%d")), int(b1.strftime("%Y%m%d"))
-    base = m.where(F.col("date").between(lo, hi)).select(
-        "station_id", "rain_mm", F.row_number().over(Window.partitionBy("station_id").orderBy("date")).alias("__rn"))
-    counts = base.groupBy("station_id").agg(F.count(F.lit(1)).alias("__n"))
-    stations = m.select("station_id").distinct()
-    spine = stations.select("station_id", F.posexplode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias(
-        "__i", "date"))
-    spine = spine.join(counts, "station_id", "left").withColumn("__n", F.coalesce("__n", F.lit(0)))
-    analog = spine.where(F.col("__n") * 2 >= days).withColumn("__rn", (F.col("__i") % F.col("__n")) + 1).join(
-        base, ["station_id", "__rn"], "left").select("station_id", "date", F.col("rain_mm").alias("__a"))
-    monthly = m.groupBy("station_id", ((F.col("date") / 100).cast("int") % 100).alias("__m")).agg(
-        F.avg("rain_mm").alias("__mm"))
-    normals = F.element_at(F.array(*[F.lit(float(v)) for v in MONTHLY_NORMAL_RAIN_MM]), F.month("date"))
-    rows = (spine.join(analog, ["station_id", "date"], "left")
-            .join(monthly, (spine["station_id"] == monthly["station_id"]) & (F.month(spine["date"]) == monthly["__m"]), "left")
-            .select(spine["station_id"], spine["date"], spine["__n"], "__a", "__mm"))
-    use_analog = F.col("__n") * 2 >= days
-    value = F.when(use_analog & F.col("__a").isNotNull(), F.col("__a")).when(F.col("__mm").isNotNull(), F.col("__mm")).otherwise(normals)
-    source = F.when(use_analog & F.col("__a").isNotNull(), "analog").when(F.col("__mm").isNotNull(), "monthly").otherwise("normal")
-    out = rows.select("station_id", "date", value.alias("rain_mm"), source.alias("source"))
+    """A future daily rain series per station: each day takes the rain of the same
+    month and day of a base year (29 February that of the 28th in a common year),
+    else the station's own mean for the calendar month, else the monthly normal. A
+    trailing 3-row sum is added."""
+    m = merged_history(spark, data_dir).where(F.col("rain_mm").isNotNull())
+    span = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    day = F.add_months("date", 12 * (F.lit(base_year) - F.year("date")))
+    spine = merged_history(spark, data_dir).select("station_id").distinct().select("station_id", F.explode(span).alias("date")).select(
+        "station_id", F.col("date").alias("day"), F.month("date").alias("month"), F.date_format(day, "yyyyMMdd").cast("int").alias("date"))
+    base = m.where(F.floor(F.col("date") / 10000) == base_year).select("station_id", "date", F.col("rain_mm").alias("same_day"))
+    monthly = m.groupBy("station_id", (F.floor(F.col("date") / 100) % 100).cast("int").alias("month")).agg(F.avg("rain_mm").alias("own_mean"))
+    normals = F.element_at(F.array(*[F.lit(float(v)) for v in MONTHLY_NORMAL_RAIN_MM]), F.col("month"))
+    source = F.when(F.col("same_day").isNotNull(), "analog").when(F.col("own_mean").isNotNull(), "monthly").otherwise("normal")
+    out = spine.join(base, ["station_id", "date"], "left").join(monthly, ["station_id", "month"], "left").select(
+        "station_id", F.col("day").alias("date"), F.coalesce("same_day", "own_mean", normals).alias("rain_mm"), source.alias("source"))
     w = Window.partitionBy("station_id").orderBy("date").rowsBetween(-2, 0)
     return out.withColumn("rain3_mm", F.sum("rain_mm").over(w))

@@ -119,9 +119,7 @@ def boosted_model(spark: SparkSession, data_dir: str, rows: DataFrame | None = N
     rows = rows if rows is not None else model_rows(spark, data_dir)
     path = mdl.model_path(spark, "flood_boosted", data_dir, mdl.estimator_spec(boosted_estimator(), FEATURES, "train"))
     train = rows.where(F.col("split") == "train")
-    # boosting runs one pass per tree level over a materialised, compact input
-    return mdl.load_or_fit(spark, path, lambda: mdl.fit_pipeline(train.repartition(2).checkpoint(), FEATURES,
-                                                                boosted_estimator()))
+    return mdl.load_or_fit(spark, path, lambda: mdl.fit_pipeline(mdl.compact(train), FEATURES, boosted_estimator()))
 
 
 def flood_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,13 +366,9 @@ def rain_boosted_model(spark: SparkSession, data_dir: str, with_month: bool):
     est = GBTRegressor(featuresCol="features", labelCol="precipitation_mm", maxIter=300, maxDepth=6, stepSize=0.05,
                        seed=SEED)
     path = mdl.model_path(spark, f"rain_boosted_{'month' if with_month else 'plain'}", data_dir,
-                          mdl.estimator_spec(est, feats, "train without sensor anomalies"))
-    # Readings that fail the sensor check (rain above 800 mm, humidity outside
-    # 0–100 %) are impossible values; squared-loss boosting would chase them,
-    # so they are left out of training. Every test row is still scored.
-    sane = ~((F.col("precipitation_mm") > 800) | (F.col("humidity_percent") < 0) | (F.col("humidity_percent") > 100))
-    train = rows.where((F.col("split") == "train") & sane)
-    model = mdl.load_or_fit(spark, path, lambda: mdl.fit_pipeline(train.repartition(2).checkpoint(), feats, est))
+                          mdl.estimator_spec(est, feats, "train"))
+    train = rows.where(F.col("split") == "train")
+    model = mdl.load_or_fit(spark, path, lambda: mdl.fit_pipeline(mdl.compact(train), feats, est))
     return model, rows
 
 
@@ -441,10 +435,11 @@ def forecast_recursive(spark: SparkSession, data_dir: str, start: str = "2025-07
     """Roll a next-day rain forecast forward per station: each prediction feeds
     the next day's 3- and 7-day sums; each day is labelled by the grid flood
     rule. The one-step model is a least-squares fit of rain on yesterday's
-    rain, the previous 3- and 7-day sums and the season; the roll-out runs in
+    rain, the previous 3- and 7-day sums and the season, over the days before
+    `start`; the roll-out runs in
     pandas per partition of stations (sequential in time, vectorised over
     stations), with only the seven coefficients shipped to executors."""
-    m = history.merged_history(spark, data_dir)
+    m = history.merged_history(spark, data_dir).where(F.col("date") < int(start.replace("-", "")))
     w = Window.partitionBy("station_id").orderBy("date")
     r = F.coalesce(F.col("rain_mm"), F.lit(0.0))
     d = F.to_date(F.col("date").cast("string"), "yyyyMMdd")

@@ -164,11 +164,11 @@ def zone_date_spine(zones: DataFrame, cells: DataFrame) -> DataFrame:
     return zones.select("zone_id").crossJoin(F.broadcast(dates)).select("zone_id", F.explode("__dates").alias("date"))
 
 
-def zonal_rain(cells: DataFrame, zones: DataFrame) -> DataFrame:
+def zonal_rain(cells: DataFrame, zones: DataFrame, dates: DataFrame) -> DataFrame:
     m = cell_zone_map(cells, zones)
     stats = cells.join(m, ["lat", "lon"]).groupBy("zone_id", "date").agg(
         F.avg("value").alias("__m"), F.count("value").alias("valid_cells"))
-    spine = zone_date_spine(zones, cells)
+    spine = zone_date_spine(zones, dates)
     return spine.join(stats, ["zone_id", "date"], "left").select(
         "zone_id", "date", F.coalesce("__m", F.lit(0.0)).alias("mean_mm"),
         F.coalesce("valid_cells", F.lit(0)).cast("long").alias("valid_cells"))
@@ -176,8 +176,8 @@ def zonal_rain(cells: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zonal_rain_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily raster rain of each valid watershed for every date with files."""
-    cells = raster.rain_cells(read_table(spark, data_dir, "rain_tiles"))
-    return zonal_rain(cells, valid_zone_layer(spark, data_dir, "watershed"))
+    tiles = read_table(spark, data_dir, "rain_tiles")
+    return zonal_rain(raster.rain_cells(tiles), valid_zone_layer(spark, data_dir, "watershed"), raster.dated_files(tiles))
 
 
 def terrain_band_cells(spark: SparkSession, data_dir: str, band: str) -> DataFrame:

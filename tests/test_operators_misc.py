@@ -47,13 +47,6 @@ def test_bins_trend_and_overview(spark):
     assert g == {(0, 0): 3, (1, 1): 1}
 
 
-def test_cap_per_site(spark):
-    rows = [(1.0, 1.0, d) for d in range(30)] + [(2.0, 2.0, d) for d in range(3)]
-    df = spark.createDataFrame(rows, "lat double, lon double, d int")
-    assert series.cap_per_site(df, ["lat", "lon"], "d", budget=10, seq_len=14).count() == 19 + 3
-    assert series.cap_per_site(df, ["lat", "lon"], "d", budget=100).count() == 33
-
-
 def test_regular_grid(spark):
     g = geometry.regular_grid(spark, 6.0, 37.0, 68.0, 97.0, 2.0)
     assert g.count() == 16 * 15 and g.agg(F.max("lat"), F.max("lon")).first() == (36.0, 96.0)
