@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodlens.llm.texts import annotate
+from floodlens.llm.texts import annotate, labelled_sample
 from floodlens.sources.tables import read_table
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines", "n_marks")
@@ -26,7 +26,7 @@ SYMBOLS = b"#*$%&|<>"
 MARKS = b"!?"
 WINDOW = 3
 MIN_WORDS = 50
-TRAINING_ROWS = 20_000  # labelled texts, a random sample
+TRAINING_ROWS = 10_000  # per label, a random sample
 MIN_PRECISION = 0.9
 MIN_COVERED = 5
 
@@ -142,11 +142,10 @@ def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray) -> list[list[Test]]:
         left &= ~hit
 
 
-def fit_rules(labelled: DataFrame, sample: int = TRAINING_ROWS) -> list[list[Test]]:
-    """Learn from about `sample` random rows of (text, quality 0/1)."""
+def fit_rules(labelled: DataFrame) -> list[list[Test]]:
+    """Learn from a sample of (text, quality 0/1) whose statistics the driver can hold."""
     labelled = labelled.where("text is not null and quality is not null").select("text", "quality")
-    share = min(1.0, sample / max(labelled.select("quality").count(), 1))
-    rows = with_statistics(labelled.sample(share, seed=7), ["quality"]).select("row.quality", *STATISTICS).toPandas()
+    rows = with_statistics(labelled, ["quality"]).select("row.quality", *STATISTICS).toPandas()
     x = {name: (rows[top] / rows[bottom].clip(lower=1)).to_numpy() for name, (top, bottom) in RATIOS.items()}
     return learn_rules(x, rows["quality"].to_numpy() == 0)
 
@@ -167,7 +166,7 @@ def base_failed() -> Column:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality statistics of every document and whether the base and learned rules keep it."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    rules = fit_rules(docs.join(labels, "doc_id").select("text", "quality"))
+    rules = fit_rules(labelled_sample(docs, labels, "quality", TRAINING_ROWS))
     found = with_statistics(docs, ["doc_id"])
     return found.select("row.doc_id", *STATISTICS[:5], base_failed().alias("base_failed"),
                         (~base_failed() & verdict(rules)).alias("kept"))

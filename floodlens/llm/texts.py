@@ -76,6 +76,16 @@ def annotate(df: DataFrame, text: str, compute: Callable[..., list], fields: str
     return out.select(row.alias("row"), *added.names)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_value: int) -> DataFrame:
+    """About `per_value` random (text, label) rows for each value of the column
+    `label`. The labels are drawn first: they are few enough to send to the texts,
+    which stay where they are."""
+    labels = labels.where(labels["doc_id"].isNotNull() & labels[label].isNotNull()).select("doc_id", label)
+    shares = {value: min(1.0, per_value / n) for value, n in labels.groupBy(label).count().collect()}
+    drawn = labels.sampleBy(label, shares, seed=7) if shares else labels.limit(0)
+    return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id").select("text", label)
+
+
 def as_array(values) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)
 

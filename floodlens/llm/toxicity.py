@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodlens.llm.texts import ALPHANUMERIC, LOWER, annotate, hash_spans, raw_bytes, split_words
+from floodlens.llm.texts import ALPHANUMERIC, LOWER, annotate, hash_spans, labelled_sample, raw_bytes, split_words
 from floodlens.sources.tables import read_table
 
 WORD_COLUMNS = 1 << 18
@@ -97,21 +97,19 @@ def severity_grades(telling: np.ndarray, words: np.ndarray, toxic: np.ndarray, g
     return np.where(toxic, 1 + np.searchsorted(cuts, share, "left"), 0)
 
 
-def fit_severity(labelled: DataFrame, sample: int = TRAINING_TEXTS) -> SeverityModel | None:
-    """Fit on about `sample` random texts of either label in (text, toxic 0/1).
-    None if nothing is labelled."""
+def fit_severity(labelled: DataFrame) -> SeverityModel | None:
+    """Fit on a sample of (text, toxic 0/1) that the driver can hold. None if
+    nothing is labelled."""
     labelled = labelled.where("text is not null and toxic is not null").select("text", "toxic")
-    counts = {toxic: n for toxic, n in labelled.groupBy("toxic").count().collect()}
-    if not counts:
-        return None
-    drawn = labelled.sampleBy("toxic", {k: min(1.0, sample / n) for k, n in counts.items()}, seed=7)
 
     def features(texts: pa.Array) -> list:
         columns, bounds = word_columns(texts)
         return [np.diff(bounds), pa.array([np.unique(columns[a:b]) for a, b in zip(bounds, bounds[1:])], pa.list_(pa.int64()))]
 
-    rows = annotate(drawn, "text", features, "words long, columns array<long>", ["toxic"]).select(
+    rows = annotate(labelled, "text", features, "words long, columns array<long>", ["toxic"]).select(
         "row.toxic", "words", F.col("columns").cast("array<int>").alias("columns")).toArrow().combine_chunks()
+    if not len(rows):
+        return None
     toxic = rows["toxic"].to_numpy() > 0
     column = rows["columns"].combine_chunks().flatten().to_numpy()
     text = np.repeat(np.arange(len(toxic)), pc.list_value_length(rows["columns"]).to_numpy())
@@ -142,5 +140,5 @@ def score_severity(docs: DataFrame, model: SeverityModel | None, keep: list[str]
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected toxicity severity of every document; `toxic` from one half up."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    model = fit_severity(docs.join(labels, "doc_id").select("text", "toxic"))
+    model = fit_severity(labelled_sample(docs, labels, "toxic", TRAINING_TEXTS))
     return score_severity(docs, model, ["doc_id"]).select("row.doc_id", "severity", (F.col("severity") >= 0.5).alias("toxic"))
