@@ -448,9 +448,11 @@ def forecast_recursive(spark: SparkSession, data_dir: str, start: str = "2025-07
                      F.lag(r, 1).over(w).alias("lag1"),
                      F.sum(r).over(w.rowsBetween(-3, -1)).alias("prev3"),
                      F.sum(r).over(w.rowsBetween(-7, -1)).alias("prev7"), ds.alias("s"), dc.alias("c")).dropna()
-    lm = mdl.fit_pipeline(feats, ["lag1", "prev3", "prev7", "s", "c"], LinearRegression(
-        featuresCol="features", labelCol="y", solver="normal")).stages[-1]
-    coef = [float(lm.intercept)] + [float(v) for v in lm.coefficients.toArray()]
+    coef = [0.0] * 6  # without earlier days, the forecast is dry
+    if not feats.isEmpty():
+        lm = mdl.fit_pipeline(feats, ["lag1", "prev3", "prev7", "s", "c"], LinearRegression(
+            featuresCol="features", labelCol="y", solver="normal")).stages[-1]
+        coef = [float(lm.intercept)] + [float(v) for v in lm.coefficients.toArray()]
     seeds = history.history_seed(spark, data_dir, start, 7)
     start_d = dt.date.fromisoformat(start)
 
