@@ -1,20 +1,20 @@
-"""Vector geometry on Spark: layers as edge tables, joined by bands and cells.
+"""Vector geometry on Spark: layers as edge tables, joined by grid cells.
 
 A geometry is struct<kind, parts: array<array<array<struct<x, y>>>>> (part →
 ring → vertex; x = lon, y = lat). Exploding consecutive vertex pairs gives an
 edge table (id, part, ring, idx, x1, y1, x2, y2). Spatial predicates become
 equi joins on a bucket key followed by exact arithmetic:
 
-* point in polygon: a point meets the edges of its latitude band; crossings
-  of a rightward ray are counted with a half-open rule, and the parity per part
-  gives inside/outside (holes by even–odd); an edge through the point means
-  "on the boundary";
+* point in polygon: edges are cut at the column walls of a grid, so a point meets
+  only the pieces in its own cell; what lies beyond the cell is one parity per
+  cell, counted once per shape (holes by even–odd). Cells without edges are
+  wholly inside or outside;
 * nearest segment: points probe the 3×3 grid cells around them, accepting a
   hit closer than the cell size, retrying the rest with wider cells;
 * clipping: a segment is cut at its crossings with a zone's edges and each
   piece is kept when its midpoint is inside or on the zone.
 
-No step builds all pairs of points and shapes; bucket sizes are parameters.
+No step builds all pairs of points and shapes; cells follow the density of edges.
 """
 
 from __future__ import annotations
@@ -86,10 +86,15 @@ def ring_area(verts: Column) -> Column:
     return F.when(n > 0, F.aggregate(terms, F.lit(0.0), lambda a, t: a + t) / 2).otherwise(0.0)
 
 
-def edges(df: DataFrame, id_col: str, geom: str = "geometry") -> DataFrame:
+def edges(df: DataFrame, id_col: str, geom: str = "geometry", close: bool = False) -> DataFrame:
     """Edge table: consecutive vertex pairs of every ring (rings are taken as
-    stored; a closed ring ends with its first vertex)."""
+    stored; a closed ring ends with its first vertex). With `close`, a ring that
+    ends elsewhere gets the edge back to its start."""
     r = rings(df, id_col, geom)
+    if close:
+        v = F.col("verts")
+        r = r.where(F.size(v) > 0).withColumn("verts", F.when(F.element_at(v, -1) == F.element_at(v, 1), v).otherwise(
+            F.concat(v, F.array(F.element_at(v, 1)))))
     pairs = F.transform(F.sequence(F.lit(0), F.size("verts") - 2), lambda i: F.struct(
         i.alias("idx"), F.col("verts")[i]["x"].alias("x1"), F.col("verts")[i]["y"].alias("y1"),
         F.col("verts")[i + 1]["x"].alias("x2"), F.col("verts")[i + 1]["y"].alias("y2")))
@@ -97,6 +102,26 @@ def edges(df: DataFrame, id_col: str, geom: str = "geometry") -> DataFrame:
                                                F.inline(pairs))
 
 
+def cell_size(e: DataFrame) -> float:
+    """Side of square cells that hold about one edge each if edges were spread evenly."""
+    st = e.agg(F.count(F.lit(1)).alias("n"), F.min(F.least("x1", "x2")).alias("a"), F.max(F.greatest("x1", "x2")).alias("b"),
+               F.min(F.least("y1", "y2")).alias("c"), F.max(F.greatest("y1", "y2")).alias("d")).first()
+    if not st["n"]:
+        return 1.0
+    return max(st["b"] - st["a"], st["d"] - st["c"], 1e-6) / max(1.0, math.sqrt(st["n"]))
+
+
+def _cell_range(lo: Column, hi: Column, size: float) -> Column:
+    return F.sequence(F.floor(lo / size).cast("long"), F.floor(hi / size).cast("long"))
+
+
+def in_cells(df: DataFrame, cols: list[str], cell: float) -> DataFrame:
+    """`cols` once per grid cell (__i, __j) that the box x1, y1, x2, y2 overlaps."""
+    return df.select(*cols, F.explode(_cell_range(F.least("x1", "x2"), F.greatest("x1", "x2"), cell)).alias("__i"),
+                     _cell_range(F.least("y1", "y2"), F.greatest("y1", "y2"), cell).alias("__jr")).select(
+        *cols, "__i", F.explode("__jr").alias("__j"))
+
+
 # ---------------------------------------------------------------- validity
 
 def _orient(ax, ay, bx, by, cx, cy) -> Column:
@@ -115,13 +140,13 @@ def segments_touch(p1x, p1y, p2x, p2y, q1x, q1y, q2x, q2y) -> Column:
     return F.when(collinear, overlap).otherwise((o1 * o2 <= 0) & (o3 * o4 <= 0))
 
 
-def validity(zones: DataFrame, id_col: str = "zone_id", geom: str = "geometry", band: float = 0.25) -> DataFrame:
+def validity(zones: DataFrame, id_col: str = "zone_id", geom: str = "geometry", cell: float | None = None) -> DataFrame:
     """First failing test per zone, null when valid: 'kind' (not a polygon or
     multipolygon), 'unclosed', 'short' (ring under 4 vertices), 'empty' (zero
     shoelace area) or 'crossing' (two non-adjacent edges of one part meet).
 
-    The crossing test is a self-join of each part's edges within latitude
-    bands, so it grows with edges per band, not edges squared."""
+    The crossing test is a self-join of each part's edges within grid cells, so
+    it grows with edges per cell, not edges squared."""
     r = rings(zones, id_col, geom)
     n = F.size("verts")
     ring_checks = r.groupBy(id_col).agg(
@@ -129,12 +154,11 @@ def validity(zones: DataFrame, id_col: str = "zone_id", geom: str = "geometry",
         F.max(n < 4).alias("__short"),
         F.max(ring_area(F.col("verts")) == 0).alias("__empty"))
     e = edges(zones, id_col, geom)
-    eb = e.withColumn("__b", F.explode(F.sequence(F.floor(F.least("y1", "y2") / band).cast("long"),
-                                                  F.floor(F.greatest("y1", "y2") / band).cast("long"))))
-    a = eb.select(id_col, "part", "ring", "n", "idx", "__b", *[F.col(c).alias(f"a_{c}") for c in ("x1", "y1", "x2", "y2")])
-    b = eb.select(id_col, "part", F.col("ring").alias("ring_b"), F.col("idx").alias("idx_b"), "__b",
+    eb = in_cells(e, e.columns, cell or cell_size(e))
+    a = eb.select(id_col, "part", "ring", "n", "idx", "__i", "__j", *[F.col(c).alias(f"a_{c}") for c in ("x1", "y1", "x2", "y2")])
+    b = eb.select(id_col, "part", F.col("ring").alias("ring_b"), F.col("idx").alias("idx_b"), "__i", "__j",
                   *[F.col(c).alias(f"b_{c}") for c in ("x1", "y1", "x2", "y2")])
-    pairs = a.join(b, [id_col, "part", "__b"]).where(
+    pairs = a.join(b, [id_col, "part", "__i", "__j"]).where(
         (F.col("ring") < F.col("ring_b")) | ((F.col("ring") == F.col("ring_b")) & (F.col("idx") < F.col("idx_b"))))
     same = F.col("ring") == F.col("ring_b")
     adjacent = same & ((F.col("idx_b") - F.col("idx") == 1) | ((F.col("idx") == 0) & (F.col("idx_b") == F.col("n") - 2)))
@@ -154,30 +178,68 @@ def validity(zones: DataFrame, id_col: str = "zone_id", geom: str = "geometry",
 
 # ---------------------------------------------------------------- point in polygon
 
+def polygon_cells(shapes: DataFrame, id_col: str, geom: str, cell: float, on_tol: float) -> DataFrame:
+    """Shapes cut up by grid cell (__i, __j), for counting the edges to the right of a point.
+
+    Each edge is cut at the walls between columns. A row holds the edge, the
+    heights `__ya` and `__yb` of its piece in this column, and `__wall`: whether it
+    goes on through the right wall, at `__yb`. A closed ring crosses the rest of
+    the plane right of the wall an odd number of times at height y exactly when
+    an odd number of its wall crossings lie above y. Those in higher cells are the
+    same for the whole cell: where they are odd, the cell gets a row with
+    `__flip` = 1 and no edge, as do the cells in between that no edge touches."""
+    e = edges(shapes, id_col, geom, close=True)
+    ax, bx = F.least("x1", "x2"), F.greatest("x1", "x2")
+    first = F.col("x1") <= F.col("x2")
+    e = e.select(id_col, "part", "x1", "y1", "x2", "y2", ax.alias("__ax"), bx.alias("__bx"),
+                 F.when(first, F.col("y1")).otherwise(F.col("y2")).alias("__ay"),
+                 F.when(first, F.col("y2")).otherwise(F.col("y1")).alias("__by"),
+                 F.explode(_cell_range(ax - on_tol, bx + on_tol, cell)).alias("__i"))
+
+    def height(wall: Column) -> Column:
+        share = F.try_divide(wall - F.col("__ax"), F.col("__bx") - F.col("__ax"))
+        return F.when(wall < F.col("__ax"), F.col("__ay")).when(wall >= F.col("__bx"), F.col("__by")).otherwise(
+            F.col("__ay") + share * (F.col("__by") - F.col("__ay")))
+
+    left, right = F.col("__i") * F.lit(cell), (F.col("__i") + 1) * F.lit(cell)
+    # a piece lies in every cell where a point within on_tol of it may be
+    near = (height(left - on_tol), height(right + on_tol))
+    pieces = e.select(id_col, "part", "x1", "y1", "x2", "y2", "__i", height(left).alias("__ya"), height(right).alias("__yb"),
+                      _cell_range(F.least(*near) - on_tol, F.greatest(*near) + on_tol, cell).alias("__js"), ((F.col("__ax") <= right) & (right < F.col("__bx"))).alias("__through"))
+    items = pieces.withColumn("__j", F.explode("__js")).withColumn(
+        "__wall", F.col("__through") & (F.col("__j") == F.floor(F.col("__yb") / cell))).drop("__js", "__through")
+    higher = Window.partitionBy(id_col, "part", "__i").orderBy(F.col("__j").desc())
+    used = items.groupBy(id_col, "part", "__i", "__j").agg(F.count_if("__wall").alias("__n")).select(
+        id_col, "part", "__i", "__j", F.lag("__j").over(higher).alias("__next"),
+        F.sum("__n").over(higher.rowsBetween(Window.unboundedPreceding, -1)).alias("__above"))
+    flips = used.where(F.col("__above") % 2 == 1).select(
+        id_col, "part", "__i", F.explode(F.sequence(F.col("__j"), F.col("__next") - 1)).alias("__j"), F.lit(1).alias("__flip"))
+    return items.withColumn("__flip", F.lit(0)).unionByName(flips, allowMissingColumns=True)
+
+
 def point_in_polygons(points: DataFrame, keys: list[str], px: str, py: str, shapes: DataFrame, id_col: str,
-                      geom: str = "geometry", band: float = 0.25, on_tol: float = 1e-9) -> DataFrame:
+                      geom: str = "geometry", cell: float | None = None, on_tol: float = 1e-9) -> DataFrame:
     """For every (point, shape) with the point inside or on the shape:
     (keys..., id_col, inside, on_boundary). `inside` is the interior (odd
     crossing parity in some part, not on any ring); `on_boundary` means on an
     outer ring or hole edge (within `on_tol` in coordinate units)."""
-    e = edges(shapes, id_col, geom)
-    eb = e.withColumn("__b", F.explode(F.sequence(F.floor(F.least("y1", "y2") / band).cast("long"),
-                                                  F.floor(F.greatest("y1", "y2") / band).cast("long"))))
+    cell = cell or cell_size(edges(shapes, id_col, geom))
     pts = points.select(*keys, F.col(px).alias("__px"), F.col(py).alias("__py")).where(
-        F.col("__px").isNotNull() & F.col("__py").isNotNull()).withColumn(
-        "__b", F.floor(F.col("__py") / band).cast("long"))
-    j = pts.join(eb, "__b")
+        F.col("__px").isNotNull() & F.col("__py").isNotNull()).withColumns({
+            "__i": F.floor(F.col("__px") / cell).cast("long"), "__j": F.floor(F.col("__py") / cell).cast("long")})
+    j = pts.join(polygon_cells(shapes, id_col, geom, cell, on_tol), ["__i", "__j"])
     x, y = F.col("__px"), F.col("__py")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    straddle = (y1 > y) != (y2 > y)
+    straddle = (F.col("__ya") > y) != (F.col("__yb") > y)
     xcross = x1 + F.try_divide((y - y1) * (x2 - x1), (y2 - y1))
-    crosses = straddle & (x < xcross)
+    crossings = (F.when(straddle & (x < xcross), 1).otherwise(0) + F.when(F.col("__wall") & (F.col("__yb") > y), 1).otherwise(0)
+                 + F.col("__flip"))
     length = F.sqrt((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1))
     on = ((F.abs(_orient(x1, y1, x2, y2, x, y)) <= F.lit(on_tol) * length)
           & x.between(F.least(x1, x2) - on_tol, F.greatest(x1, x2) + on_tol)
           & y.between(F.least(y1, y2) - on_tol, F.greatest(y1, y2) + on_tol))
     per_part = j.groupBy(*keys, id_col, "part").agg(
-        (F.sum(F.when(crosses, 1).otherwise(0)) % 2 == 1).alias("__odd"), F.max(on).alias("__on"))
+        (F.sum(crossings) % 2 == 1).alias("__odd"), F.max(F.coalesce(on, F.lit(False))).alias("__on"))
     per_shape = per_part.groupBy(*keys, id_col).agg(F.max("__odd").alias("__odd"), F.max("__on").alias("on_boundary"))
     return per_shape.where(F.col("__odd") | F.col("on_boundary")).select(
         *keys, id_col, (F.col("__odd") & ~F.col("on_boundary")).alias("inside"), "on_boundary")
@@ -185,16 +247,13 @@ def point_in_polygons(points: DataFrame, keys: list[str], px: str, py: str, shap
 
 # ---------------------------------------------------------------- nearest segment
 
-def _cell_range(lo: Column, hi: Column, size: float) -> Column:
-    return F.sequence(F.floor(lo / size).cast("long"), F.floor(hi / size).cast("long"))
-
-
 def point_segment_distance(px: Column, py: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """Euclidean distance from a point to a closed segment (clamped projection)."""
     dx, dy = x2 - x1, y2 - y1
     len2 = dx * dx + dy * dy
     t = F.when(len2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - x1) * dx + (py - y1) * dy) / len2))).otherwise(0.0)
-    cx, cy = x1 + t * dx, y1 + t * dy
+    # the stored far end, so that segments sharing it tie exactly
+    cx, cy = F.when(t == 1, x2).otherwise(x1 + t * dx), F.when(t == 1, y2).otherwise(y1 + t * dy)
     return F.sqrt((px - cx) * (px - cx) + (py - cy) * (py - cy))
 
 
@@ -289,38 +348,27 @@ def segment_cuts(p1x, p1y, p2x, p2y, q1x, q1y, q2x, q2y) -> Column:
 
 
 def clip_lengths(segs: DataFrame, seg_id: str, shapes: DataFrame, shape_id: str, geom: str = "geometry",
-                 cell: float | None = None, band: float | None = None, on_tol: float = 1e-6) -> DataFrame:
+                 cell: float | None = None, on_tol: float = 1e-6) -> DataFrame:
     """Length of every segment's part inside or on each shape: (shape_id,
     seg_id, length). Segments and shape edges meet in grid cells; each segment
     is cut at every crossing with the shape's edges and the pieces whose
     midpoints are inside or on the shape are summed. Pieces inside holes drop
     out by the parity rule."""
     e = edges(shapes, shape_id, geom)
-    if cell is None:
-        st = e.agg(F.min(F.least("y1", "y2")).alias("lo"), F.max(F.greatest("y1", "y2")).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-        span = max((st["hi"] or 0) - (st["lo"] or 0), 1e-9)
-        cell = span / max(1.0, math.sqrt(st["n"] or 1))
-    band = band or cell
-
-    def cells_of(df: DataFrame, cols: list[str]) -> DataFrame:
-        return df.select(*cols, F.explode(_cell_range(F.least("x1", "x2"), F.greatest("x1", "x2"), cell)).alias("__i"),
-                         _cell_range(F.least("y1", "y2"), F.greatest("y1", "y2"), cell).alias("__jr")).select(
-            *cols, "__i", F.explode("__jr").alias("__j"))
-
-    sc = cells_of(segs.select(seg_id, "x1", "y1", "x2", "y2"), [seg_id, "x1", "y1", "x2", "y2"])
+    cell = cell or cell_size(e)
+    sc = in_cells(segs, [seg_id, "x1", "y1", "x2", "y2"], cell)
     # candidate (segment, shape) pairs: the segment's cells meet the shape's bounding box
     bbox = e.groupBy(shape_id).agg(F.min(F.least("x1", "x2")).alias("x1"), F.max(F.greatest("x1", "x2")).alias("x2"),
                                    F.min(F.least("y1", "y2")).alias("y1"), F.max(F.greatest("y1", "y2")).alias("y2"))
-    bc = cells_of(bbox.select(shape_id, "x1", "y1", "x2", "y2", F.col("x1").alias("bx1"), F.col("x2").alias("bx2"),
-                              F.col("y1").alias("by1"), F.col("y2").alias("by2")), [shape_id, "bx1", "bx2", "by1", "by2"])
+    bc = in_cells(bbox.select(shape_id, "x1", "y1", "x2", "y2", F.col("x1").alias("bx1"), F.col("x2").alias("bx2"),
+                              F.col("y1").alias("by1"), F.col("y2").alias("by2")), [shape_id, "bx1", "bx2", "by1", "by2"], cell)
     cand = sc.join(bc, ["__i", "__j"]).where(
         (F.greatest("x1", "x2") >= F.col("bx1")) & (F.least("x1", "x2") <= F.col("bx2"))
         & (F.greatest("y1", "y2") >= F.col("by1")) & (F.least("y1", "y2") <= F.col("by2"))).select(
         seg_id, shape_id, "x1", "y1", "x2", "y2").distinct()
-    ec = cells_of(e.select(shape_id, F.col("x1").alias("ex1"), F.col("y1").alias("ey1"), F.col("x2").alias("ex2"),
+    ec = in_cells(e.select(shape_id, F.col("x1").alias("ex1"), F.col("y1").alias("ey1"), F.col("x2").alias("ex2"),
                            F.col("y2").alias("ey2"), "x1", "y1", "x2", "y2"),
-                  [shape_id, "ex1", "ey1", "ex2", "ey2"])
+                  [shape_id, "ex1", "ey1", "ex2", "ey2"], cell)
     pairs = sc.join(ec, ["__i", "__j"])
     cuts = segment_cuts(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"),
                         F.col("ex1"), F.col("ey1"), F.col("ex2"), F.col("ey2"))
@@ -341,7 +389,7 @@ def clip_lengths(segs: DataFrame, seg_id: str, shapes: DataFrame, shape_id: str,
                            ((F.col("__piece.b") - F.col("__piece.a")) * seglen).alias("__len"))
     # midpoint test against the piece's own shape only
     inside = point_in_polygons(pieces, [seg_id, shape_id, "__k"], "__mx", "__my",
-                               shapes.select(F.col(shape_id).alias("__shape"), geom), "__shape", geom, band, on_tol)
+                               shapes.select(F.col(shape_id).alias("__shape"), geom), "__shape", geom, cell, on_tol)
     kept = inside.where(F.col(shape_id) == F.col("__shape")).select(seg_id, shape_id, "__k")
     return pieces.join(kept, [seg_id, shape_id, "__k"]).groupBy(shape_id, seg_id).agg(F.sum("__len").alias("length"))
 

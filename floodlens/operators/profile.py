@@ -1,9 +1,7 @@
 """Profiling operators: audits, descriptive statistics, correlations, bins.
 
 Each is one or two aggregate passes; statistics rows are tiny and are joined
-back as single-row broadcasts. Quantiles are exact (`percentile`, linear
-interpolation) by default; pass `exact=False` for `percentile_approx` on very
-large tables.
+back as single-row broadcasts. Quantiles are exact, with linear interpolation.
 """
 
 from __future__ import annotations
@@ -12,10 +10,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodlens.functions.rules import clean_number
-
-
-def _quantile(c: Column, q: float, exact: bool) -> Column:
-    return F.percentile(c, q) if exact else F.percentile_approx(c, q, 100000).cast("double")
+from floodlens.session import checkpoint_dir
+
+
+def quantiles(df: DataFrame, cols: list[str], at: list[float]) -> DataFrame:
+    """One row with the exact quantiles of each column: q{k}_{i} is the k-th of `at`
+    (from 1) for column i (from 0), null without values. NaN counts as null.
+
+    Values are counted, split into ranges, and only the ranges that hold a
+    wanted rank are sorted, so no task sees a whole column."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("c"), clean_number(F.col(c).cast("double")).alias("v"))
+                                          for i, c in enumerate(cols)]))).where(F.col("v").isNotNull())
+    counts = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = counts.groupBy("c").agg(F.percentile_approx("v", [i / ranges for i in range(1, ranges)] or [0.5], 10000).alias("cuts"))
+    parts = counts.join(F.broadcast(cuts), "c").select(
+        "c", "v", "n", F.size(F.filter("cuts", lambda x: x < F.col("v"))).alias("part"))
+    before = Window.partitionBy("c").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parts.groupBy("c", "part").agg(F.sum("n").alias("size")).select(
+        "c", "part", "size", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"),
+        F.sum("size").over(Window.partitionBy("c")).alias("total"))
+    place = F.col("q") * (F.col("total") - 1)
+    ranks = sizes.select("*", F.posexplode(F.array(*[F.lit(float(q)) for q in at])).alias("k", "q")).select(
+        "c", "part", "start", "size", "k", place.alias("place"),
+        F.explode(F.array(F.floor(place), F.ceil(place))).alias("rank")).where(
+        (F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("size"))).distinct()
+    held = parts.join(F.broadcast(ranks.select("c", "part", "start").distinct()), ["c", "part"])
+    upto = Window.partitionBy("c", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = held.select("c", "part", "v", "n", (F.col("start") + F.sum("n").over(upto)).alias("end"))
+    found = held.join(F.broadcast(ranks.select("c", "part", "k", "place", "rank")), ["c", "part"]).where(
+        (F.col("rank") < F.col("end")) & (F.col("rank") >= F.col("end") - F.col("n")))
+    lo, hi = F.min("v"), F.max("v")
+    each = found.groupBy("c", "k").agg(F.when(lo == hi, lo).otherwise(
+        (F.ceil(F.first("place")) - F.first("place")) * lo + (F.first("place") - F.floor(F.first("place"))) * hi).alias("value"))
+    return each.agg(*[F.max(F.when((F.col("c") == i) & (F.col("k") == k), F.col("value"))).alias(f"q{k + 1}_{i}")
+                      for i in range(len(cols)) for k in range(len(at))])
 
 
 def null_audit(df: DataFrame, nan_is_null: bool = True) -> DataFrame:
@@ -60,22 +91,21 @@ def duplicate_audit(df: DataFrame, ignore: list[str], site_keys: list[str], city
     )
 
 
-def describe(df: DataFrame, cols: list[str], exact: bool = True) -> DataFrame:
+def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per column (NaN is null)."""
     aggs = []
     for i, c in enumerate(cols):
         v = clean_number(F.col(c))
         aggs += [
             F.count(v).alias(f"c{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"), _quantile(v, 0.25, exact).alias(f"q1{i}"), _quantile(v, 0.5, exact).alias(f"q2{i}"),
-            _quantile(v, 0.75, exact).alias(f"q3{i}"), F.max(v).alias(f"hi{i}"),
+            F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
         ]
-    stats = df.agg(*aggs)
+    stats = df.agg(*aggs).crossJoin(F.broadcast(quantiles(df, cols, [0.25, 0.5, 0.75])))
     rows = [
         F.struct(
             F.lit(c).alias("column"), F.lit(dict(df.dtypes)[c]).alias("dtype"), F.col(f"c{i}").alias("count"),
             F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-            F.col(f"q1{i}").alias("q1"), F.col(f"q2{i}").alias("median"), F.col(f"q3{i}").alias("q3"),
+            F.col(f"q1_{i}").alias("q1"), F.col(f"q2_{i}").alias("median"), F.col(f"q3_{i}").alias("q3"),
             F.col(f"hi{i}").alias("max"),
         )
         for i, c in enumerate(cols)
@@ -113,15 +143,14 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return stats.select(F.inline(F.array(*rows)))
 
 
-def iqr_outliers(df: DataFrame, cols: list[str], exact: bool = True) -> DataFrame:
+def iqr_outliers(df: DataFrame, cols: list[str]) -> DataFrame:
     """Quartiles, 1.5×IQR fences and counts strictly outside, per column."""
     clean = df.select(*[clean_number(F.col(c)).alias(c) for c in cols])
-    q = clean.agg(*[x for i, c in enumerate(cols) for x in (
-        _quantile(F.col(c), 0.25, exact).alias(f"q1_{i}"), _quantile(F.col(c), 0.75, exact).alias(f"q3_{i}"))])
+    q = quantiles(clean, cols, [0.25, 0.75])
     fences = q.select(*[x for i, _ in enumerate(cols) for x in (
-        F.col(f"q1_{i}"), F.col(f"q3_{i}"),
-        (F.col(f"q1_{i}") - 1.5 * (F.col(f"q3_{i}") - F.col(f"q1_{i}"))).alias(f"lo_{i}"),
-        (F.col(f"q3_{i}") + 1.5 * (F.col(f"q3_{i}") - F.col(f"q1_{i}"))).alias(f"hi_{i}"))])
+        F.col(f"q1_{i}"), F.col(f"q2_{i}").alias(f"q3_{i}"),
+        (F.col(f"q1_{i}") - 1.5 * (F.col(f"q2_{i}") - F.col(f"q1_{i}"))).alias(f"lo_{i}"),
+        (F.col(f"q2_{i}") + 1.5 * (F.col(f"q2_{i}") - F.col(f"q1_{i}"))).alias(f"hi_{i}"))])
     counted = clean.crossJoin(F.broadcast(fences)).groupBy(*[c for c in fences.columns]).agg(
         *[x for i, c in enumerate(cols) for x in (
             F.count_if((F.col(c) < F.col(f"lo_{i}")) | (F.col(c) > F.col(f"hi_{i}"))).alias(f"out_{i}"),

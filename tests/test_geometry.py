@@ -32,7 +32,7 @@ def test_validity_reasons(spark):
         shape(7, [[square(0, 0, 10), square(2, 2, 2)]]),                          # square with a hole
         shape(8, [[square(0, 0, 10), [(0, 0), (2, 2), (2, 4), (0, 0)]]]),         # hole touching the shell
     ]
-    got = {r.zone_id: r.reason for r in geo.validity(spark.createDataFrame(shapes, GEOM), band=1.0).collect()}
+    got = {r.zone_id: r.reason for r in geo.validity(spark.createDataFrame(shapes, GEOM), cell=1.0).collect()}
     assert got == {1: None, 2: "unclosed", 3: "short", 4: "empty", 5: "crossing", 6: "kind", 7: None, 8: "crossing"}
 
 
@@ -51,11 +51,38 @@ def test_point_in_polygon_with_hole_and_edges(spark):
     pts = spark.createDataFrame([(1, 1.0, 1.0), (2, 5.0, 5.0), (3, 4.0, 5.0), (4, 10.0, 5.0), (5, 25.0, 5.0), (6, 0.0, 0.0)],
                                 "k int, x double, y double")
     got = {(r.k, r.zone_id): (r.inside, r.on_boundary) for r in
-           geo.point_in_polygons(pts, ["k"], "x", "y", shapes, "zone_id", band=1.0).collect()}
+           geo.point_in_polygons(pts, ["k"], "x", "y", shapes, "zone_id", cell=1.0).collect()}
     assert got == {(1, 1): (True, False), (3, 1): (False, True), (4, 1): (False, True), (4, 2): (False, True),
                    (6, 1): (False, True)}
 
 
+def test_point_in_polygon_at_any_cell_size(spark):
+    """Points and vertices share lattice lines, cell walls among them; every cell size gives the brute-force answer."""
+    star = [(0.0, 0.0), (3.0, 1.0), (6.0, 0.0), (5.0, 3.0), (8.0, 5.0), (4.0, 4.0), (3.0, 8.0), (2.0, 4.0), (-1.0, 4.0), (0.0, 0.0)]
+    hole = [(2.0, 2.0), (4.0, 2.0), (4.0, 3.0), (2.0, 3.0), (2.0, 2.0)]
+    shapes = spark.createDataFrame([shape(1, [[star, hole]]), shape(2, [[square(1.0, 1.0, 6.0)]])], GEOM)
+    lattice = [(i * 0.5, j * 0.5) for i in range(-3, 18) for j in range(-1, 18)]
+    pts = spark.createDataFrame([(k, x, y) for k, (x, y) in enumerate(lattice)], "k long, x double, y double")
+
+    def status(x, y, rings):
+        odd = False
+        for ring in rings:
+            for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+                cross = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+                if abs(cross) < 1e-9 and min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2):
+                    return "on"
+                if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
+                    odd = not odd
+        return "in" if odd else None
+
+    want = {(k, z): status(x, y, rs) for k, (x, y) in enumerate(lattice) for z, rs in [(1, [star, hole]), (2, [square(1.0, 1.0, 6.0)])]}
+    want = {key: v for key, v in want.items() if v}
+    for cell in (0.5, 0.7, 1.0, 3.0, 50.0, None):
+        got = {(r.k, r.zone_id): "on" if r.on_boundary else "in" for r in
+               geo.point_in_polygons(pts, ["k"], "x", "y", shapes, "zone_id", cell=cell).collect()}
+        assert got == want, cell
+
+
 def test_clip_density_example(spark):
     # a 10 × 10 square crossed by one horizontal line: length 10, area 100
     zs = spark.createDataFrame([shape(1, [[square(0, 0, 10)]]), shape(2, [[square(10, 0, 10)]]),

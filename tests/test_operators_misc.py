@@ -64,3 +64,21 @@ def test_geojson_round_trip(spark):
 def test_read_csv_missing_path_is_empty(spark):
     df = tables.read_csv(spark, "/nonexistent/folder/x.csv", "a int, b string")
     assert df.count() == 0 and df.columns == ["a", "b"]
+
+
+def test_quantiles_equal_sorted_interpolation(spark):
+    """Ties, nulls, NaN and a column without values, against numpy."""
+    import numpy as np
+
+    from floodlens.operators import profile
+
+    rng = np.random.default_rng(3)
+    a = [float(x) for x in rng.normal(size=400)] + [0.0] * 600
+    b = [float(x) for x in rng.integers(0, 7, 999)] + [float("nan")]
+    df = spark.createDataFrame([(x, y, None) for x, y in zip(a, b)], "a double, b double, c double")
+    at = [0.0, 0.1, 0.25, 0.5, 0.95, 1.0]
+    got = profile.quantiles(df, ["a", "b", "c"], at).first()
+    for k, q in enumerate(at, 1):
+        assert abs(got[f"q{k}_0"] - np.quantile(a, q)) < 1e-12
+        assert abs(got[f"q{k}_1"] - np.quantile(b[:-1], q)) < 1e-12
+        assert got[f"q{k}_2"] is None
