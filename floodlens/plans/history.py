@@ -9,6 +9,7 @@ table; the hot city spreads over many stations.
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from floodlens.functions.hashing import unit_draw
 from floodlens.functions.rules import FLOOD_PRESETS, clean_number, flood_label, yyyymmdd_to_date
 from floodlens.operators import metrics, nearest, profile, series
+from floodlens.session import checkpoint_dir
 from floodlens.sources.sinks import write_partitioned
 from floodlens.sources.tables import read_table
 
@@ -149,9 +151,16 @@ def split_quarantine(rain_daily: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
-def rain_daily_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered station-days that cannot enter the history, with the reason."""
-    return split_quarantine(read_table(spark, data_dir, "rain_daily"))[1]
+def rain_daily_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delivered station-days that cannot enter the history, with the reason.
+
+    They are written to `out_dir`/quarantine, and the merged history of the valid
+    rows to `out_dir`/history (by default a new folder in the checkpoint folder)."""
+    out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/rain-{uuid4().hex}"
+    valid, bad = split_quarantine(read_table(spark, data_dir, "rain_daily"))
+    bad.write.parquet(f"{out_dir}/quarantine")
+    write_merged_history(merge_history(valid), f"{out_dir}/history")
+    return spark.read.parquet(f"{out_dir}/quarantine")
 
 
 RAIN_DAILY_QUARANTINE_SQL = """

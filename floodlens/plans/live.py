@@ -3,6 +3,8 @@ with nearest terrain and default fills, and the rules evaluated on it."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from floodlens.functions.rules import (
     capacity_state, clean_number, drainage_capacity, drainage_stress, stress_level,
 )
 from floodlens.operators import clean, nearest, series
+from floodlens.session import checkpoint_dir
+from floodlens.sources.sinks import append_table
 from floodlens.sources.tables import read_table
 
 WEATHER_COLS = [
@@ -58,13 +62,23 @@ def build_snapshot(weather: DataFrame, rain: DataFrame, river: DataFrame, terrai
         "river", "station", "level", "danger", "warning", *terrain_defaults())
 
 
-def live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of every watched city: latest weather, satellite rain and
-    river readings, nearest terrain and the default fills."""
+def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot of the logs in `data_dir`, kept nowhere."""
     return build_snapshot(read_table(spark, data_dir, "weather_log"), read_table(spark, data_dir, "rain_log"),
                           read_table(spark, data_dir, "river_log"), read_table(spark, data_dir, "terrain_points"))
 
 
+def live_snapshot(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    """Current state of every watched city: latest weather, satellite rain and
+    river readings, nearest terrain and the default fills. The rows are also
+    appended, with the time they were taken as `snapshot_time`, to the table at
+    `history_path` (by default snapshot_history in the checkpoint folder)."""
+    path = history_path or f"{checkpoint_dir(spark).rstrip('/')}/snapshot_history"
+    snapshot = current_snapshot(spark, data_dir).checkpoint()
+    append_table(snapshot.withColumn("snapshot_time", F.lit(dt.datetime.now(dt.timezone.utc))), path)
+    return snapshot
+
+
 LIVE_SNAPSHOT_SQL = """
 with w as (select * from (select *, row_number() over (partition by city order by timestamp desc, reading_id desc) rn
              from weather_log where city is not null and timestamp is not null) where rn = 1),
@@ -91,7 +105,7 @@ def prepare_flood_inputs(snapshot: DataFrame) -> DataFrame:
 
 def flood_inputs_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live snapshot made safe for the flood model: defaults, then clipping."""
-    return prepare_flood_inputs(live_snapshot(spark, data_dir))
+    return prepare_flood_inputs(current_snapshot(spark, data_dir))
 
 
 def _prepared_sql(src: str) -> str:
@@ -155,7 +169,7 @@ def drainage_stress_table(snapshot: DataFrame) -> DataFrame:
 
 def drainage_stress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain capacity and stress of each watched city from its current rain."""
-    return drainage_stress_table(live_snapshot(spark, data_dir))
+    return drainage_stress_table(current_snapshot(spark, data_dir))
 
 
 DRAINAGE_STRESS_REPORT_SQL = f"""
@@ -169,7 +183,7 @@ from c
 
 def vulnerable_sites(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k wettest low-lying watched cities now: rain above 100 mm, elevation below 30 m."""
-    s = live_snapshot(spark, data_dir).where((F.col("rain_mm") > 100) & (F.col("elevation_m") < 30))
+    s = current_snapshot(spark, data_dir).where((F.col("rain_mm") > 100) & (F.col("elevation_m") < 30))
     return s.orderBy(F.col("rain_mm").desc(), F.col("city")).limit(k).select("city", "rain_mm", "elevation_m")
 
 
@@ -181,7 +195,7 @@ order by rain_mm desc, city limit 5
 
 def overflow_threats(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k watched cities nearest a river with heavy rain: within 2 km, above 80 mm."""
-    s = live_snapshot(spark, data_dir).where((F.col("distance_to_river_m") < 2000) & (F.col("rain_mm") > 80))
+    s = current_snapshot(spark, data_dir).where((F.col("distance_to_river_m") < 2000) & (F.col("rain_mm") > 80))
     return s.orderBy(F.col("distance_to_river_m"), F.col("city")).limit(k).select(
         "city", "distance_to_river_m", "rain_mm")
 

@@ -17,8 +17,9 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 
 from floodlens.functions.hashing import unit_draw
 from floodlens.functions.rules import alert_level, alert_recipients, cyclic, flood_label, river_status
-from floodlens.operators import clean, metrics
+from floodlens.operators import clean, metrics, nearest
 from floodlens.operators import models as mdl
 from floodlens.plans import cityflood, history, live, places, weather
 from floodlens.session import checkpoint_dir
@@ -365,13 +366,17 @@ def rain_linear_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.regression_metrics(test.withColumn("prediction", pred), "precipitation_mm", "prediction", ["model"])
 
 
+def rain_estimator() -> GBTRegressor:
+    return GBTRegressor(featuresCol="features", labelCol="precipitation_mm", maxIter=300, maxDepth=6, stepSize=0.05,
+                        seed=SEED)
+
+
 def rain_boosted_model(spark: SparkSession, data_dir: str, with_month: bool):
     rows = weather_model_rows(spark, data_dir)
     feats = WEATHER_INPUTS + (["month"] if with_month else [])
     if with_month:
         rows = rows.where(F.col("timestamp").isNotNull()).withColumn("month", F.month("timestamp").cast("double"))
-    est = GBTRegressor(featuresCol="features", labelCol="precipitation_mm", maxIter=300, maxDepth=6, stepSize=0.05,
-                       seed=SEED)
+    est = rain_estimator()
     path = mdl.model_path(spark, f"rain_boosted_{'month' if with_month else 'plain'}", data_dir,
                           mdl.estimator_spec(est, feats, "train"))
     train = rows.where(F.col("split") == "train")
@@ -441,7 +446,7 @@ def forecast_calendar(spark: SparkSession, data_dir: str, start: str = "2026-06-
 def forecast_recursive(spark: SparkSession, data_dir: str, start: str = "2025-07-01", days: int = 7) -> DataFrame:
     """Roll a next-day rain forecast forward per station: each prediction feeds
     the next day's 3- and 7-day sums; each day is labelled by the grid flood
-    rule. The one-step model is a least-squares fit of rain on yesterday's
+    rule and scored by `station_flood_model` (null without earlier days). The one-step model is a least-squares fit of rain on yesterday's
     rain, the previous 3- and 7-day sums and the season, over the days before
     `start`; the roll-out runs in
     pandas per partition of stations (sequential in time, vectorised over
@@ -480,45 +485,78 @@ def forecast_recursive(spark: SparkSession, data_dir: str, start: str = "2025-07
 
     schema = "station_id long, date date, forecast_mm double, rain3_mm double, rain7_mm double"
     f = seeds.mapInPandas(roll, schema)
-    return f.withColumn("flood", flood_label("grid", F.col("forecast_mm"), F.col("rain3_mm"), F.col("rain7_mm")))
+    f = f.withColumn("flood", flood_label("grid", F.col("forecast_mm"), F.col("rain3_mm"), F.col("rain7_mm")))
+    sites = station_sites(spark, data_dir)
+    x = f.join(sites, "station_id", "left").select(*f.columns, *station_features("forecast_mm"))
+    model = station_flood_model(m, sites)
+    if model is None:
+        return f.withColumn("flood_probability", F.lit(None).cast("double"))
+    scored = model.transform(x)
+    return scored.select(*f.columns, mdl.positive_probability(scored).alias("flood_probability"))
+
+
+def station_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest position of each station with its nearest terrain (defaults 50 m and 50 km)."""
+    at = history.merged_history(spark, data_dir).where("lat is not null and lon is not null").groupBy("station_id").agg(
+        F.max_by(F.struct("lat", "lon"), "date").alias("at")).select("station_id", "at.lat", "at.lon")
+    near = nearest.nearest_point(at, read_table(spark, data_dir, "terrain_points"), "lat", "lon", "point_id", "lat", "lon",
+                                 ["elevation", "river_distance"])
+    return at.join(near, ["lat", "lon"], "left").select("station_id", "lat", "lon", *live.terrain_defaults())
+
+
+def station_features(rain: str) -> list:
+    return live.flood_feature_columns(F.col(rain), F.col("elevation_m"), F.col("distance_to_river_m"), F.col("lat"),
+                                      F.col("lon"), F.col("rain3_mm"), F.col("rain7_mm"))
+
+
+def station_flood_model(days: DataFrame, sites: DataFrame):
+    """Logistic regression of the grid flood rule on rolling rain, terrain and
+    position, over the given station-days; None if there are none."""
+    w = Window.partitionBy("station_id").orderBy("date")
+    r = F.coalesce(F.col("rain_mm"), F.lit(0.0))
+    sums = days.select("station_id", r.alias("rain"), F.sum(r).over(w.rowsBetween(-2, 0)).alias("rain3_mm"),
+                       F.sum(r).over(w.rowsBetween(-6, 0)).alias("rain7_mm"))
+    train = sums.join(sites, "station_id").select(
+        flood_label("grid", F.col("rain"), F.col("rain3_mm"), F.col("rain7_mm")).alias("flood"), *station_features("rain")).dropna()
+    if train.isEmpty():
+        return None
+    return mdl.fit_pipeline(train, FEATURES, LogisticRegression(featuresCol="features", labelCol="flood"))
 
 
 # ---------------------------------------------------------------- tuning
 
 def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid search by 3-fold cross-validation: ROC AUC for flood classifiers,
-    R² for rain regressors; one row per setting with its mean metric, the best
-    per model flagged."""
-    recs = []
-    rows = model_rows(spark, data_dir).where(F.col("split") == "train")
-    flood_grid = [
+    """Grid search by 3-fold cross-validation around the models in use: ROC AUC
+    for flood classifiers, R² for rain regressors. One row per setting with its
+    mean metric, the best per model flagged; the best is refitted on all training
+    rows and saved as tuned_<model>. Rows without all inputs have no part in it."""
+    flood = [
         ("flood_logistic", LogisticRegression(featuresCol="features", labelCol="flood", maxIter=100), "regParam",
          [0.0001, 0.01, 1.0]),
-        ("flood_boosted", GBTClassifier(featuresCol="features", labelCol="flood", maxIter=20, seed=SEED), "maxDepth",
-         [3, 6]),
+        ("flood_boosted", boosted_estimator(), "maxDepth", [3, 6]),
     ]
-    rain = weather_model_rows(spark, data_dir).where(F.col("split") == "train")
-    rain_grid = [
-        ("rain_forest", RandomForestRegressor(featuresCol="features", labelCol="precipitation_mm", numTrees=20, seed=SEED),
-         "maxDepth", [4, 8]),
+    rain = [
         ("rain_linear", LinearRegression(featuresCol="features", labelCol="precipitation_mm"), "regParam", [0.0, 1.0]),
+        ("rain_boosted", rain_estimator(), "maxDepth", [3, 6]),
     ]
-    from pyspark.ml.feature import VectorAssembler
+    recs = []
     for task, data, feats, grid, evaluator in [
-        ("flood", rows, FEATURES, flood_grid, BinaryClassificationEvaluator(labelCol="flood", metricName="areaUnderROC")),
-        ("rain", rain, WEATHER_INPUTS, rain_grid, RegressionEvaluator(labelCol="precipitation_mm", metricName="r2")),
+        ("flood", model_rows(spark, data_dir), FEATURES, flood,
+         BinaryClassificationEvaluator(labelCol="flood", metricName="areaUnderROC")),
+        ("rain", weather_model_rows(spark, data_dir), WEATHER_INPUTS, rain,
+         RegressionEvaluator(labelCol="precipitation_mm", metricName="r2")),
     ]:
-        assembled = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="skip").transform(data).withColumn(
-            "fold", (F.abs(F.xxhash64(*[F.col(c) for c in data.columns[:2]])) % 3).cast("int"))
+        train = data.where(F.col("split") == "train").dropna(subset=feats)
+        folds = mdl.compact(VectorAssembler(inputCols=feats, outputCol="features").transform(train).withColumn(
+            "fold", F.pmod(F.xxhash64(*data.columns[:2]), F.lit(3)).cast("int")))
         for name, est, param, values in grid:
-            pg = ParamGridBuilder().addGrid(est.getParam(param), values).build()
-            cv = CrossValidator(estimator=est, estimatorParamMaps=pg, evaluator=evaluator, foldCol="fold", parallelism=2,
-                                seed=SEED)
-            fitted = cv.fit(assembled)
-            scores = list(fitted.avgMetrics)
-            best = int(np.argmax(scores))
-            for i, (v, sc) in enumerate(zip(values, scores)):
-                recs.append((task, name, f"{param}={v}", evaluator.getMetricName(), float(sc), i == best))
+            fitted = CrossValidator(
+                estimator=est, estimatorParamMaps=ParamGridBuilder().addGrid(est.getParam(param), values).build(),
+                evaluator=evaluator, numFolds=3, foldCol="fold", parallelism=4, seed=SEED).fit(folds)
+            fitted.bestModel.write().overwrite().save(mdl.model_path(spark, f"tuned_{name}", data_dir))
+            best = int(np.argmax(fitted.avgMetrics))
+            recs += [(task, name, f"{param}={v}", evaluator.getMetricName(), float(score), i == best)
+                     for i, (v, score) in enumerate(zip(values, fitted.avgMetrics))]
     return spark.createDataFrame(recs, "task string, model string, params string, metric string, score double, best boolean")
 
 
@@ -532,7 +570,7 @@ def score_features(model, feats: DataFrame) -> DataFrame:
 def flood_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watched city's current conditions scored by the saved boosted
     flood model, with alert level, recipients and river status."""
-    snap = live.live_snapshot(spark, data_dir)
+    snap = live.current_snapshot(spark, data_dir)
     feats = live.features_from_prepared(live.prepare_flood_inputs(snap))
     scored = score_features(boosted_model(spark, data_dir), feats)
     river = snap.select("city", F.when(F.col("river").isNull() & F.col("level").isNull() & F.col("station").isNull(),
@@ -545,7 +583,7 @@ def flood_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_stage_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's rain predicted from each watched city's latest weather (floored
     at 0), then fed to the flood model in place of observed rain."""
-    snap = live.live_snapshot(spark, data_dir)
+    snap = live.current_snapshot(spark, data_dir)
     rain_model, _ = rain_boosted_model(spark, data_dir, with_month=False)
     prepared = clean.prepare_inputs(snap, clean.RAIN_INPUTS, ["city"]).select(
         "city", *[F.col(s.name).alias(s.column) for s in clean.RAIN_INPUTS])

@@ -96,3 +96,23 @@ def test_rain_linear_matches_normal_equations(spark, data_dir):
         assert math.isclose(coefs[(name, "intercept")], b0, rel_tol=1e-5, abs_tol=1e-7)
         for c, b in zip(models.WEATHER_INPUTS, beta):
             assert math.isclose(coefs[(name, c)], b, rel_tol=1e-5, abs_tol=1e-8)
+
+
+def test_forecast_scores_follow_the_flood_rule(spark, data_dir):
+    got = models.forecast_recursive(spark, data_dir).toPandas()
+    assert got.groupby("station_id").size().eq(7).all()
+    assert got["flood_probability"].between(0, 1).all()
+
+
+def test_station_flood_model_ranks_wet_days_first(spark):
+    """Made-up stations: ten dry days, then ten of heavy rain."""
+    days = spark.createDataFrame([(s, 20250600 + d, 0.0 if d <= 10 else 150.0) for s in (1, 2) for d in range(1, 21)],
+                                 "station_id long, date int, rain_mm double")
+    sites = spark.createDataFrame([(1, 22.0, 71.0, 20.0, 900.0), (2, 23.0, 72.0, 40.0, 5000.0)],
+                                  "station_id long, lat double, lon double, elevation_m double, distance_to_river_m double")
+    model = models.station_flood_model(days, sites)
+    wet = sites.selectExpr("*", "150.0 as rain", "450.0 as rain3_mm", "1050.0 as rain7_mm")
+    dry = sites.selectExpr("*", "0.0 as rain", "0.0 as rain3_mm", "0.0 as rain7_mm")
+    score = [min(r.probability[1] for r in model.transform(df.select(*models.station_features("rain"))).collect()) for df in (wet, dry)]
+    assert score[0] > 0.9 > 0.1 > score[1]
+    assert models.station_flood_model(days.limit(0), sites) is None

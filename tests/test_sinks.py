@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floodlens.operators import clean
-from floodlens.plans import cityflood, feeds, history, regional, weather
+from floodlens.plans import cityflood, feeds, history, live, regional, weather
 
 
 def _sorted(df, cols):
@@ -79,3 +79,21 @@ def test_regional_tables_written(spark, data_dir):
     assert unusable.where(F.col("status") == "no_date").count() >= 1
     assert spark.read.parquet(os.path.join(out, "regional_flood_table")).count() == regional.regional_flood_table(
         spark, data_dir).count()
+
+
+def test_snapshots_join_the_history_with_their_time(spark, data_dir):
+    path = os.path.join(tempfile.mkdtemp(prefix="snapshots-"), "history")
+    cities = live.live_snapshot(spark, data_dir, path).count()
+    live.live_snapshot(spark, data_dir, path)
+    times = [r["count"] for r in spark.read.parquet(path).groupBy("snapshot_time").count().collect()]
+    assert times == [cities, cities]
+
+
+def test_only_valid_rain_enters_the_history(spark, odd_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="rain-"), "run")
+    bad = history.rain_daily_quarantine(spark, odd_dir, out)
+    raw = spark.read.parquet(os.path.join(odd_dir, "rain_daily*"))
+    kept = spark.read.parquet(f"{out}/history")
+    assert bad.count() == raw.where(history.quarantine_reason().isNotNull()).count() > 0
+    assert kept.where(history.quarantine_reason().isNotNull()).count() == 0
+    assert kept.count() == raw.where(history.quarantine_reason().isNull()).select("station_id", "date").distinct().count()
