@@ -118,13 +118,12 @@ def test_station_flood_model_ranks_wet_days_first(spark):
     assert models.station_flood_model(days.limit(0), sites) is None
 
 
-def test_tuning_saves_the_best_setting(spark, data_root, monkeypatch):
+def test_tuning_saves_the_best_setting(spark, data_dir, monkeypatch):
     """The search itself, with ensembles of two trees in place of the full ones."""
     flood, rain = models.boosted_estimator().setMaxIter(2), models.rain_estimator().setMaxIter(2)
     monkeypatch.setattr(models, "boosted_estimator", lambda: flood)
     monkeypatch.setattr(models, "rain_estimator", lambda: rain)
-    folder = f"{data_root}/sf0.001"
-    got = models.model_tuning(spark, folder).toPandas()
+    got = models.model_tuning(spark, data_dir).toPandas()
     for name, rows in got.groupby("model"):
         assert rows["best"].sum() == 1 and rows.loc[rows["best"], "score"].item() == rows["score"].max()
-        assert spark.read.text(f"{mdl.model_path(spark, f'tuned_{name}', folder)}/metadata").count() == 1
+        assert spark.read.text(f"{mdl.model_path(spark, f'tuned_{name}', data_dir)}/metadata").count() == 1
