@@ -32,6 +32,11 @@ def clean_number(x: Column | str) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(c)
 
 
+def nan_as_null(x: Column | str) -> Column:
+    """NaN becomes null, infinities stay."""
+    return F.nullif(_c(x), F.lit(float("nan")))
+
+
 # Rain intensity classes (mm per reading); a bound belongs to the lower class.
 RAIN_CLASS_BOUNDS = [(50.0, "Very Heavy"), (20.0, "Heavy"), (5.0, "Moderate")]
 

@@ -111,14 +111,14 @@ def cell_size(e: DataFrame) -> float:
     return max(st["b"] - st["a"], st["d"] - st["c"], 1e-6) / max(1.0, math.sqrt(st["n"]))
 
 
-def _cell_range(lo: Column, hi: Column, size: float) -> Column:
+def cell_range(lo: Column, hi: Column, size: float) -> Column:
     return F.sequence(F.floor(lo / size).cast("long"), F.floor(hi / size).cast("long"))
 
 
 def in_cells(df: DataFrame, cols: list[str], cell: float) -> DataFrame:
     """`cols` once per grid cell (__i, __j) that the box x1, y1, x2, y2 overlaps."""
-    return df.select(*cols, F.explode(_cell_range(F.least("x1", "x2"), F.greatest("x1", "x2"), cell)).alias("__i"),
-                     _cell_range(F.least("y1", "y2"), F.greatest("y1", "y2"), cell).alias("__jr")).select(
+    return df.select(*cols, F.explode(cell_range(F.least("x1", "x2"), F.greatest("x1", "x2"), cell)).alias("__i"),
+                     cell_range(F.least("y1", "y2"), F.greatest("y1", "y2"), cell).alias("__jr")).select(
         *cols, "__i", F.explode("__jr").alias("__j"))
 
 
@@ -194,7 +194,7 @@ def polygon_cells(shapes: DataFrame, id_col: str, geom: str, cell: float, on_tol
     e = e.select(id_col, "part", "x1", "y1", "x2", "y2", ax.alias("__ax"), bx.alias("__bx"),
                  F.when(first, F.col("y1")).otherwise(F.col("y2")).alias("__ay"),
                  F.when(first, F.col("y2")).otherwise(F.col("y1")).alias("__by"),
-                 F.explode(_cell_range(ax - on_tol, bx + on_tol, cell)).alias("__i"))
+                 F.explode(cell_range(ax - on_tol, bx + on_tol, cell)).alias("__i"))
 
     def height(wall: Column) -> Column:
         share = F.try_divide(wall - F.col("__ax"), F.col("__bx") - F.col("__ax"))
@@ -205,7 +205,7 @@ def polygon_cells(shapes: DataFrame, id_col: str, geom: str, cell: float, on_tol
     # a piece lies in every cell where a point within on_tol of it may be
     near = (height(left - on_tol), height(right + on_tol))
     pieces = e.select(id_col, "part", "x1", "y1", "x2", "y2", "__i", height(left).alias("__ya"), height(right).alias("__yb"),
-                      _cell_range(F.least(*near) - on_tol, F.greatest(*near) + on_tol, cell).alias("__js"), ((F.col("__ax") <= right) & (right < F.col("__bx"))).alias("__through"))
+                      cell_range(F.least(*near) - on_tol, F.greatest(*near) + on_tol, cell).alias("__js"), ((F.col("__ax") <= right) & (right < F.col("__bx"))).alias("__through"))
     items = pieces.withColumn("__j", F.explode("__js")).withColumn(
         "__wall", F.col("__through") & (F.col("__j") == F.floor(F.col("__yb") / cell))).drop("__js", "__through")
     higher = Window.partitionBy(id_col, "part", "__i").orderBy(F.col("__j").desc())
@@ -288,8 +288,8 @@ def nearest_segment(points: DataFrame, keys: list[str], px: str, py: str, segs:
     remaining = pts
     while True:
         final = b > extent
-        cells = s.select("*", F.explode(_cell_range(F.least("x1", "x2"), F.greatest("x1", "x2"), b)).alias("__i"),
-                         _cell_range(F.least("y1", "y2"), F.greatest("y1", "y2"), b).alias("__jr")).select(
+        cells = s.select("*", F.explode(cell_range(F.least("x1", "x2"), F.greatest("x1", "x2"), b)).alias("__i"),
+                         cell_range(F.least("y1", "y2"), F.greatest("y1", "y2"), b).alias("__jr")).select(
             "__sid", "x1", "y1", "x2", "y2", "__i", F.explode("__jr").alias("__j"))
         ci = F.floor(F.col("__px") / b).cast("long")
         cj = F.floor(F.col("__py") / b).cast("long")

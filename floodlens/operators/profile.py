@@ -213,20 +213,21 @@ def rank_rows(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def density_grid(df: DataFrame, x: str, y: str, x_edges: list[float], y_edges: list[float],
-                 weight: str | None = None) -> DataFrame:
-    """2-D counts (or weight sums) over left-closed bins of x and y; values
-    outside the outer edges are left out."""
-    def bucket(c: str, edges: list[float]) -> Column:
-        expr = F.lit(None).cast("int")
-        for i in range(len(edges) - 2, -1, -1):
-            last = i == len(edges) - 2
-            inside = (F.col(c) >= edges[i]) & ((F.col(c) <= edges[i + 1]) if last else (F.col(c) < edges[i + 1]))
-            expr = F.when(inside, F.lit(i)).otherwise(expr)
-        return expr
-    b = df.select(bucket(x, x_edges).alias("x_bin"), bucket(y, y_edges).alias("y_bin"),
-                  (F.col(weight) if weight else F.lit(1)).alias("__w")).where("x_bin is not null and y_bin is not null")
-    return b.groupBy("x_bin", "y_bin").agg(F.sum("__w").alias("value"))
+def density_grid(df: DataFrame, x: str, y: str, bins: int) -> DataFrame:
+    """Rows per pair of equal-width bins between each column's minimum and maximum
+    (which belongs to the last bin), with the bins' lower edges; only pairs with rows.
+    Both columns must be free of nulls."""
+    bounds = df.agg(*[f(c).alias(f"__{name}_{k}") for k, c in (("x", x), ("y", y)) for name, f in (("lo", F.min), ("hi", F.max))])
+
+    def bucket(c: str, k: str) -> Column:
+        lo, hi = F.col(f"__lo_{k}"), F.col(f"__hi_{k}")
+        return F.when(hi == lo, 0).otherwise(F.least(F.floor(bins * (F.col(c) - lo) / (hi - lo)), F.lit(bins - 1))).cast("int")
+
+    counts = df.crossJoin(F.broadcast(bounds)).groupBy(bucket(x, "x").alias("x_bin"), bucket(y, "y").alias("y_bin"), *bounds.columns).agg(
+        F.count(F.lit(1)).alias("rows"))
+    edges = [(F.col(f"__lo_{k}") + F.col(f"{k}_bin") * (F.col(f"__hi_{k}") - F.col(f"__lo_{k}")) / bins).alias(f"{k}_from")
+             for k in ("x", "y")]
+    return counts.select("x_bin", "y_bin", *edges, "rows")
 
 
 def binned_stats(df: DataFrame, col: str, edges: list[float], labels: list[str], value: str | None = None) -> DataFrame:
@@ -239,16 +240,13 @@ def binned_stats(df: DataFrame, col: str, edges: list[float], labels: list[str],
                                                                   F.avg("__v").alias("mean"))
 
 
-def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Least-squares line y = slope·x + intercept over rows with both values."""
-    return df.agg(F.regr_slope(F.col(y), F.col(x)).alias("slope"), F.regr_intercept(F.col(y), F.col(x)).alias("intercept"),
-                  F.regr_count(F.col(y), F.col(x)).alias("n"))
-
-
-def risk_overview(df: DataFrame, score: str) -> DataFrame:
-    """Over scored rows: count, mean score, and rows per right-closed level
-    Low (−1, 50], Warning (50, 80], Critical (80, 100]."""
-    s = F.col(score)
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.avg(s).alias("mean_score"),
-                  F.count_if((s > -1) & (s <= 50)).alias("low"), F.count_if((s > 50) & (s <= 80)).alias("warning"),
-                  F.count_if((s > 80) & (s <= 100)).alias("critical"))
+def risk_overview(df: DataFrame, risk: str, driver: str, keys: list[str]) -> DataFrame:
+    """Per key: rows, mean risk, rows per level (low up to 50, warning up to 80,
+    critical above) and the least-squares line of risk on `driver`, null when that
+    has fewer than two distinct values."""
+    r, x = F.col(risk), F.col(driver)
+    varies = F.min(x) < F.max(x)
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(r).alias("mean_risk"), F.count_if(r <= 50).alias("low"),
+        F.count_if((r > 50) & (r <= 80)).alias("warning"), F.count_if(r > 80).alias("critical"),
+        F.when(varies, F.regr_slope(r, x)).alias("slope"), F.when(varies, F.regr_intercept(r, x)).alias("intercept"))

@@ -363,11 +363,11 @@ def station_positions(rain_daily: DataFrame) -> DataFrame:
     return pos.join(city, "station_id")
 
 
-def station_terrain(rain_daily: DataFrame, terrain: DataFrame) -> DataFrame:
+def station_terrain(rain_daily: DataFrame, terrain: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Nearest terrain point (squared degrees, ties lowest point_id) of each station."""
     pos = station_positions(rain_daily)
     near = nearest.nearest_point(pos, terrain, "lat", "lon", "point_id", "lat", "lon",
-                                 ["elevation", "river_distance"])
+                                 cols or ["elevation", "river_distance"])
     return pos.join(near, ["lat", "lon"], "left")
 
 
@@ -392,7 +392,7 @@ def flood_label_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _presets_frame(spark, data_dir).select("station_id", "date", *PRESET_LABEL_COLUMNS)
 
 
-_STATION_TERRAIN_CTE = """
+STATION_TERRAIN_CTE = """
 st as (select station_id, min((lat, lon)) p from rain_daily group by 1),
 nt as (select * from (select station_id, t.point_id, t.elevation, t.river_distance,
   row_number() over (partition by station_id order by (t.lat - p[1])^2 + (t.lon - p[2])^2, t.point_id) k
@@ -400,7 +400,7 @@ nt as (select * from (select station_id, t.point_id, t.elevation, t.river_distan
 """
 
 FLOOD_LABEL_PRESETS_SQL = f"""
-with r as ({ROLLING_RAIN_SQL}), {_STATION_TERRAIN_CTE}
+with r as ({ROLLING_RAIN_SQL}), {STATION_TERRAIN_CTE}
 select r.station_id, date,
   case when rain7_mm > 120 or rain3_mm > 70 or rain_mm > 50 then 1 else 0 end as city_label,
   case when rain7_mm > 80 or rain3_mm > 40 or rain_mm > 25 then 1 else 0 end as sensitive_label,
@@ -425,20 +425,20 @@ def risk_scores(presets: DataFrame, seed: int = 42) -> DataFrame:
     u = unit_draw("station_id", "date", seed=seed)
     return scored.crossJoin(F.broadcast(bounds)).select(
         "station_id", "date", "score", scaled.alias("scaled"),
-        F.when(scaled > u, 1).otherwise(0).alias("risk_flood"), *PRESET_LABEL_COLUMNS)
+        F.when(scaled > u, 1).otherwise(0).alias("risk_flood"), "rain_mm", "elevation", *PRESET_LABEL_COLUMNS)
 
 
-def _risk_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_scores(_presets_frame(spark, data_dir))
 
 
 def risk_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded flood risk label per station-day from the scaled risk score."""
-    return _risk_frame(spark, data_dir).select("station_id", "date", "score", "scaled", "risk_flood")
+    return scored_station_days(spark, data_dir).select("station_id", "date", "score", "scaled", "risk_flood")
 
 
 RISK_LABEL_SQL = f"""
-with r as ({ROLLING_RAIN_SQL}), {_STATION_TERRAIN_CTE},
+with r as ({ROLLING_RAIN_SQL}), {STATION_TERRAIN_CTE},
 s as (select r.station_id, r.date, 0.3 * rain3_mm + 0.2 * rain7_mm
     + case when nullif(river_distance, -9999) + 1 != 0 then 50000.0 / (nullif(river_distance, -9999) + 1) end
     + case when nullif(elevation, -9999) + 1 != 0 then 2000.0 / (nullif(elevation, -9999) + 1) end as score
@@ -480,7 +480,7 @@ select rank, top.station_id, city, flood_days, point_id, elevation, river_distan
 # ---------------------------------------------------------------- stand-in evaluation
 
 def _scored_presets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _risk_frame(spark, data_dir).select(
+    return scored_station_days(spark, data_dir).select(
         "station_id", "date", F.col("city_label").alias("label"), F.coalesce("scaled", F.lit(0.0)).alias("score"),
         "risk_flood", *PRESET_LABEL_COLUMNS)
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from floodlens.functions.geo import mercator_x, mercator_y
 from floodlens.functions.rules import project_population
-from floodlens.operators import nearest, profile
+from floodlens.operators import geometry as geo
+from floodlens.operators import nearest, profile, series
 from floodlens.sources import payloads as pl
 from floodlens.sources.tables import read_table
 
@@ -140,3 +141,59 @@ q as (select * from p where lat between 6 and 37 and lon between 68 and 97)
 select river_id, name, lat, lon, 20.0 as danger, 18.0 as warning from (
   select *, row_number() over (partition by lat, lon order by river_id) k from q) where k = 1
 """
+
+
+# Farthest waterway (metres) that may name a place, by its type.
+NAMING_REACH = {"river": 20_000.0, "stream": 5_000.0, "canal": 5_000.0}
+MERCATOR_LIMIT = 85.06  # degrees; Web Mercator ends here
+
+
+def river_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The river of every place: the nearest named waterway in reach, else the type
+    of the nearest unnamed one, else a name made from the city.
+
+    Places and line segments meet in grid cells, and only those within reach, so
+    a place never meets distant lines."""
+    places = read_table(spark, data_dir, "places")
+    reach = F.create_map(*[F.lit(v) for item in NAMING_REACH.items() for v in item])
+    lines = read_table(spark, data_dir, "rivers").where(F.col("waterway").isin(*NAMING_REACH))
+    segs = geo.line_segments(lines.select("river_id", geo.project_geometry(F.col("geometry")).alias("geometry")), "river_id")
+    cell = max(NAMING_REACH.values())
+    near = geo.in_cells(segs, ["river_id", "x1", "y1", "x2", "y2"], cell)
+    sites = located_places(spark, data_dir).where(F.abs("lat") <= MERCATOR_LIMIT).select("lat", "lon").distinct().select(
+        "lat", "lon", mercator_x("lon").alias("x"), mercator_y("lat").alias("y"), F.cos(F.radians("lat")).alias("scale"))
+    around = F.lit(cell) / F.col("scale")
+    probes = sites.select("*", F.explode(geo.cell_range(F.col("x") - around, F.col("x") + around, cell)).alias("__i")).select(
+        "*", F.explode(geo.cell_range(F.col("y") - around, F.col("y") + around, cell)).alias("__j"))
+    metres = geo.point_segment_distance(*[F.col(c) for c in ("x", "y", "x1", "y1", "x2", "y2")]) * F.col("scale")
+    found = probes.join(near, ["__i", "__j"]).groupBy("lat", "lon", "river_id").agg(F.min(metres).alias("distance_m"))
+    named = F.when(F.trim("name") != "", F.col("name"))
+    found = found.join(lines.select("river_id", named.alias("name"), "waterway"), "river_id").where(
+        F.col("distance_m") <= reach[F.col("waterway")])
+    best = series.first_per_key(found, ["lat", "lon"], [F.col("name").isNull(), F.col("distance_m"), F.col("river_id")])
+    return places.join(best, ["lat", "lon"], "left").select(
+        "place_id",
+        F.coalesce("name", F.concat(F.lit("Local "), F.initcap("waterway")), F.concat(F.trim("city"), F.lit(" Area River"))).alias("river"),
+        F.when(F.col("name").isNotNull(), "named").when(F.col("river_id").isNotNull(), "local").otherwise("area").alias("method"),
+        "river_id", "distance_m")
+
+
+RIVER_NAMES_SQL = """
+with v as (select river_id, name, waterway, unnest(geometry.parts) part from rivers where waterway in ('river', 'stream', 'canal')),
+l as (select river_id, name, waterway, unnest(part) line from v),
+e as (select river_id, name, waterway, unnest(list_zip(line[:-2], line[2:])) s from l),
+m as (select river_id, case when trim(name) != '' then name end as name, waterway,
+  6378137 * radians(s[1].x) x1, 6378137 * ln(tan(pi() / 4 + radians(s[1].y) / 2)) y1,
+  6378137 * radians(s[2].x) x2, 6378137 * ln(tan(pi() / 4 + radians(s[2].y) / 2)) y2 from e),
+p as (select place_id, city, lat, 6378137 * radians(lon) x, 6378137 * ln(tan(pi() / 4 + radians(lat) / 2)) y from places),
+t as (select *, case when x1 = x2 and y1 = y2 then 0 else greatest(0, least(1, ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1))
+  / ((x2 - x1) ^ 2 + (y2 - y1) ^ 2))) end as t from p, m where x is not null and y is not null),
+d as (select place_id, river_id, name, waterway,
+  min(sqrt((x - x1 - t * (x2 - x1)) ^ 2 + (y - y1 - t * (y2 - y1)) ^ 2)) * cos(radians(any_value(lat))) as distance_m
+  from t group by all),
+b as (select * from (select *, row_number() over (partition by place_id order by name is null, distance_m, river_id) k from d
+  where distance_m <= case when waterway = 'river' then 20000 else 5000 end) where k = 1)
+select p.place_id, coalesce(b.name, 'Local ' || upper(waterway[1]) || waterway[2:], trim(p.city) || ' Area River') as river,
+  case when b.name is not null then 'named' when river_id is not null then 'local' else 'area' end as method, river_id, distance_m
+from p left join b using (place_id)
+"""

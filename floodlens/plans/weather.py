@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodlens.functions.hashing import unit_draw
-from floodlens.functions.rules import clean_number, is_true, rain_class, river_status
+from floodlens.functions.rules import clean_number, is_true, nan_as_null, rain_class, river_status
 from floodlens.operators import clean, profile, series
 from floodlens.sources.tables import read_table
 
@@ -35,12 +35,17 @@ def weather_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- filters
 
+def sensor_faults() -> tuple[F.Column, F.Column]:
+    """Whether a reading's precipitation, and its humidity, are impossible; missing values are not."""
+    rain, humidity = nan_as_null("precipitation_mm"), nan_as_null("humidity_percent")
+    return is_true(rain > 800), is_true((humidity < 0) | (humidity > 100))
+
+
 def sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with impossible sensor values: precipitation above 800 mm or
     humidity outside 0–100 %, tagged with which test failed."""
     w = weather_log(spark, data_dir)
-    p = is_true(F.col("precipitation_mm") > 800)
-    h = is_true(F.col("humidity_percent") < 0) | is_true(F.col("humidity_percent") > 100)
+    p, h = sensor_faults()
     return w.where(p | h).select(
         "reading_id", "timestamp", "city", "precipitation_mm", "humidity_percent",
         F.when(p & ~h, "precipitation").when(h & ~p, "humidity").otherwise("both").alias("reason"),
@@ -406,3 +411,89 @@ LIVE_INPUTS_VALIDATION_SQL = " union all ".join(
       (count(*) filter (where {c} is null or isnan({c})) = 0 and count(*) filter (where {c} < {lo}) = 0
         and count(*) filter (where {c} > {hi}) = 0) as valid from weather_log"""
     for c, lo, hi in RAIN_MODEL_CONTRACT)
+
+
+# ---------------------------------------------------------------- feeds side by side
+
+def observed_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rain to act on per city now: the latest satellite reading, else the latest
+    weather reading, else 0; and the higher of both.
+
+    Both logs go through one ranking per city and feed, which keeps the latest
+    reading; a city whose feed has no usable reading keeps one unusable row, so
+    that it still appears."""
+    def feed(table: str, name: str, value: str, usable: F.Column) -> DataFrame:
+        log = read_table(spark, data_dir, table).where(F.col("city").isNotNull())
+        return log.select(F.trim("city").alias("city"), F.lit(name).alias("feed"), "timestamp", "reading_id",
+                          nan_as_null(value).alias("mm"), (usable & F.col("timestamp").isNotNull()).alias("usable"))
+
+    failed = is_true(F.col("source").isin("FAILED", "ERROR"))
+    readings = feed("rain_log", "satellite", "rainfall_mm", ~failed).unionByName(
+        feed("weather_log", "weather", "precipitation_mm", F.lit(True)))
+    latest = series.latest_per_key(readings, ["city", "feed"], ["usable", "timestamp", "reading_id"], ["usable", "mm"])
+    both = latest.groupBy("city").agg(*[F.max(F.when(F.col("usable") & (F.col("feed") == f), F.col("mm"))).alias(f"{f}_mm")
+                                        for f in ("satellite", "weather")])
+    sat, ground = F.col("satellite_mm"), F.col("weather_mm")
+    rain = clean.observed_rain(sat, ground, "priority")
+    return both.select("city", "satellite_mm", "weather_mm", rain.alias("rain_mm"),
+                       F.when(sat.isNotNull(), "satellite").when(ground.isNotNull(), "weather").otherwise("none").alias("source"),
+                       clean.observed_rain(sat, ground, "max").alias("highest_mm"), rain_class(rain).alias("rain_class"))
+
+
+OBSERVED_RAIN_SQL = """
+with s as (select trim(city) city, arg_max(coalesce(nullif(rainfall_mm, 'nan'::double)::varchar, ''), (timestamp, reading_id)) t from rain_log
+  where city is not null and timestamp is not null and coalesce(source, '') not in ('FAILED', 'ERROR') group by 1),
+w as (select trim(city) city, arg_max(coalesce(nullif(precipitation_mm, 'nan'::double)::varchar, ''), (timestamp, reading_id)) t
+  from weather_log where city is not null and timestamp is not null group by 1),
+c as (select trim(city) city from rain_log where city is not null union select trim(city) from weather_log where city is not null),
+j as (select c.city, nullif(s.t, '')::double as satellite_mm, nullif(w.t, '')::double as weather_mm
+  from c left join s using (city) left join w using (city)),
+r as (select *, coalesce(satellite_mm, weather_mm, 0.0) as rain_mm from j)
+select city, satellite_mm, weather_mm, rain_mm,
+  case when satellite_mm is not null then 'satellite' when weather_mm is not null then 'weather' else 'none' end as source,
+  greatest(0.0, coalesce(satellite_mm, 0), coalesce(weather_mm, 0)) as highest_mm,
+  case when rain_mm > 50 then 'Very Heavy' when rain_mm > 20 then 'Heavy' when rain_mm > 5 then 'Moderate' else 'Light' end as rain_class
+from r
+"""
+
+
+def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Satellite rain rates against the ground readings of the same city and period.
+
+    Periods and readings meet by city and clock hour. Each distinct period is
+    measured once, however often its summary was delivered."""
+    hour = 3600
+    rain = read_table(spark, data_dir, "rain_log").where(
+        F.col("source").isin("archive", "forecast") & F.col("city").isNotNull() & nan_as_null("rainfall_mm").isNotNull()
+        & (F.col("period_start") < F.col("period_end"))).select("city", "period_start", "period_end", "rainfall_mm")
+    over, damp = sensor_faults()
+    ground = weather_log(spark, data_dir).where(nan_as_null("precipitation_mm").isNotNull() & ~over & ~damp).select(
+        "city", "timestamp", "precipitation_mm", F.floor(F.unix_seconds("timestamp") / hour).alias("hour"))
+    period = ["city", "period_start", "period_end"]
+    hours = rain.select(*period).distinct().select(*period, F.explode(F.sequence(
+        F.floor(F.unix_seconds("period_start") / hour), F.floor(F.unix_seconds("period_end") / hour))).alias("hour"))
+    hourly = hours.join(ground, ["city", "hour"]).where(
+        (F.col("timestamp") >= F.col("period_start")) & (F.col("timestamp") < F.col("period_end"))).groupBy(*period, "hour").agg(
+        F.avg("precipitation_mm").alias("mm"))
+    rates = hourly.groupBy(*period).agg(F.avg("mm").alias("ground"))
+    length = (F.unix_micros("period_end") - F.unix_micros("period_start")) / (hour * 1e6)
+    sat, gnd = F.col("satellite"), F.col("ground")
+    pairs = rain.join(rates, period).select("city", (F.col("rainfall_mm") / length).alias("satellite"), "ground")
+    varies = (F.min(sat) < F.max(sat)) & (F.min(gnd) < F.max(gnd))
+    return pairs.groupBy("city").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(sat).alias("satellite_mm_h"), F.avg(gnd).alias("ground_mm_h"),
+        F.avg(sat - gnd).alias("bias"), F.avg(F.abs(sat - gnd)).alias("mae"), F.when(varies, F.corr(sat, gnd)).alias("correlation"))
+
+
+FEED_AGREEMENT_SQL = """
+with r as (select row_number() over () id, * from rain_log where source in ('archive', 'forecast') and city is not null
+    and rainfall_mm is not null and not isnan(rainfall_mm) and period_start < period_end),
+w as (select * from weather_log where precipitation_mm <= 800 and not coalesce(humidity_percent < 0 or humidity_percent > 100, false)),
+h as (select id, r.city, rainfall_mm / (epoch_us(period_end) - epoch_us(period_start)) * 3.6e9 as sat, avg(precipitation_mm) mm
+  from r join w on r.city = w.city and w.timestamp >= period_start and w.timestamp < period_end
+  group by id, r.city, sat, date_trunc('hour', w.timestamp)),
+p as (select id, city, sat, avg(mm) gnd from h group by id, city, sat)
+select city, count(*) as pairs, avg(sat) as satellite_mm_h, avg(gnd) as ground_mm_h, avg(sat - gnd) as bias, avg(abs(sat - gnd)) as mae,
+  case when min(sat) < max(sat) and min(gnd) < max(gnd) then corr(sat, gnd) end as correlation
+from p group by city
+"""

@@ -3,12 +3,13 @@ point-in-polygon joins, zonal raster statistics and river density."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodlens.functions.geo import mercator_x, mercator_y
+from floodlens.functions.rules import nan_as_null
 from floodlens.operators import geometry as geo
-from floodlens.operators import raster
+from floodlens.operators import raster, series
 from floodlens.plans import history
 from floodlens.session import checkpoint_dir
 from floodlens.sources.tables import read_table
@@ -202,7 +203,8 @@ def watershed_features(spark: SparkSession, data_dir: str, ws: DataFrame | None
     """Raw watershed features: mean daily rain, mean elevation and river
     distance of its cells, and river density."""
     ws = ws if ws is not None else valid_zone_layer(spark, data_dir, "watershed")
-    rain = zonal_rain(raster.rain_cells(read_table(spark, data_dir, "rain_tiles")), ws).groupBy("zone_id").agg(
+    tiles = read_table(spark, data_dir, "rain_tiles")
+    rain = zonal_rain(raster.rain_cells(tiles), ws, raster.dated_files(tiles)).groupBy("zone_id").agg(
         F.avg("mean_mm").alias("mean_rain_mm"))
     feats = ws.select("zone_id").join(rain, "zone_id", "left")
     for band, name in [("elevation", "elevation_m"), ("river_distance", "river_distance")]:
@@ -372,3 +374,51 @@ keep as (select zone_id from vin union select zone_id from cr union select zone_
 select z.zone_id, z.name, z.kind from zones z where z.zone_id in (select zone_id from keep)
   and z.zone_id in (select zone_id from g)
 """
+
+
+# ---------------------------------------------------------------- rules and rain per zone
+
+def flood_rule_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each flood rule, applied to the stations of a state, matches the
+    state's recorded flood days."""
+    day = F.date_format("date", "yyyyMMdd").cast("int").alias("date")
+    recorded = flood_event_days(spark, data_dir).select("state", day, F.lit(True).alias("recorded"))
+    labels = history.flood_label_presets(spark, data_dir)
+    warned = labels.join(station_states(spark, data_dir).distinct(), "station_id").groupBy("state", "date").agg(
+        *[F.max(c).alias(c) for c in history.PRESET_LABEL_COLUMNS])
+    days = warned.join(recorded, ["state", "date"], "left").withColumn("recorded", F.coalesce("recorded", F.lit(False)))
+    counts = [F.struct(
+        F.lit(c.removesuffix("_label")).alias("rule"), F.count_if((F.col(c) == 1) & F.col("recorded")).alias("hits"),
+        F.count_if((F.col(c) == 0) & F.col("recorded")).alias("misses"),
+        F.count_if((F.col(c) == 1) & ~F.col("recorded")).alias("false_alarms"),
+        F.count_if((F.col(c) == 0) & ~F.col("recorded")).alias("quiet_days")) for c in history.PRESET_LABEL_COLUMNS]
+    skill = days.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
+    hits, misses, alarms = F.col("hits"), F.col("misses"), F.col("false_alarms")
+    skill = skill.select("*", F.try_divide(hits, hits + misses).alias("recall"), F.try_divide(hits, hits + alarms).alias("precision"),
+                         F.try_divide(hits, hits + misses + alarms).alias("csi"))
+    order = Window.orderBy(F.col("csi").desc_nulls_last(), "rule")
+    return skill.withColumn("rank", F.row_number().over(order))
+
+
+def zone_rain_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, spread and range over the years of each watershed's rain in each
+    calendar month, from the monthly rain rasters.
+
+    Cell centres are matched to watersheds once per grid, not once per month."""
+    tiles = read_table(spark, data_dir, "rain_month_tiles").where(
+        ~F.col("file_name").startswith(".") & (F.size("cells") == F.col("n_rows") * F.col("n_cols")))
+    stamp = F.regexp_extract("file_name", r"(\d{4}[._](0[1-9]|1[0-2]))", 1)
+    tiles = tiles.withColumns({"year": F.substring(stamp, 1, 4).try_cast("int"), "month": F.substring(stamp, 6, 2).try_cast("int")})
+    tiles = series.first_per_key(tiles.where(F.col("month").isNotNull()), ["year", "month", "x0", "y0"], [F.col("tile_id")])
+    watersheds = valid_zone_layer(spark, data_dir, "watershed")
+    grids = tiles.dropDuplicates(["x0", "y0", "dx", "dy", "n_rows", "n_cols"])
+    centres = cell_zone_map(raster.explode_cells(grids), watersheds)
+    cells = raster.explode_cells(tiles, ["year", "month"], invalid_negative=True).withColumn("value", nan_as_null("value"))
+    yearly = cells.where(F.col("value").isNotNull()).join(centres, ["lat", "lon"]).groupBy("zone_id", "month", "year").agg(
+        F.avg("value").alias("mm"))
+    stats = yearly.groupBy("zone_id", "month").agg(
+        F.count(F.lit(1)).cast("int").alias("years"), F.avg("mm").alias("mean_mm"), F.stddev_samp("mm").alias("stddev_mm"),
+        F.min("mm").alias("min_mm"), F.max("mm").alias("max_mm"))
+    months = watersheds.select("zone_id", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    return months.join(stats, ["zone_id", "month"], "left").select(
+        "zone_id", "month", F.coalesce("years", F.lit(0)).alias("years"), "mean_mm", "stddev_mm", "min_mm", "max_mm")

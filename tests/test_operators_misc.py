@@ -15,7 +15,7 @@ def test_normalize_and_coerce(spark):
     n = clean.normalize_headers(df)
     assert n.columns == ["rain_mm", "city", "ts"]
     r = clean.coerce_types(n, {"rain_mm": "double", "city": "double", "ts": "timestamp"}).first()
-    assert r.rain_mm is None or math.isclose(r.rain_mm, 12.5)
+    assert r.rain_mm == 12.5
     assert r.city is None and r.ts is not None
 
 
@@ -37,14 +37,14 @@ def test_observed_rain_policies(spark):
 
 def test_bins_trend_and_overview(spark):
     df = spark.createDataFrame([(0.0, 1.0), (10.0, 21.0), (20.0, 41.0), (100.0, 90.0)], "x double, y double")
-    t = profile.trend_line(df.where("x <= 20"), "x", "y").first()
-    assert math.isclose(t.slope, 2.0) and math.isclose(t.intercept, 1.0)
     b = {r.bin: r["count"] for r in profile.binned_stats(df, "x", [-1, 20, 100, 1000], ["Lowland", "Midland", "Highland"]).collect()}
     assert b == {"Lowland": 3, "Midland": 1}
-    o = profile.risk_overview(df, "y").first()
-    assert (o.low, o.warning, o.critical) == (3, 0, 1)
-    g = {(r.x_bin, r.y_bin): r.value for r in profile.density_grid(df, "x", "y", [0, 50, 100], [0, 50, 100]).collect()}
-    assert g == {(0, 0): 3, (1, 1): 1}
+    o = {r.low_land: r for r in profile.risk_overview(df.withColumn("low_land", F.col("x") <= 20), "y", "x", ["low_land"]).collect()}
+    assert (o[True].rows, o[True].low, o[True].warning, o[True].critical) == (3, 3, 0, 0)
+    assert math.isclose(o[True].slope, 2.0) and math.isclose(o[True].intercept, 1.0)
+    assert o[False].critical == 1 and o[False].slope is None
+    g = {(r.x_bin, r.y_bin): (r.rows, r.x_from, r.y_from) for r in profile.density_grid(df, "x", "y", 2).collect()}
+    assert g == {(0, 0): (3, 0.0, 1.0), (1, 1): (1, 50.0, 45.5)}
 
 
 def test_regular_grid(spark):
