@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
     RandomForestClassifier,
@@ -386,10 +388,13 @@ def rain_boosted_model(spark: SparkSession, data_dir: str, with_month: bool):
 
 def rain_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree rain predictions (300 × depth 6) from the five weather
-    measures, without and with the month; test rows, floored at 0."""
+    measures, without and with the month; test rows, floored at 0. Boosting is a
+    long chain of short jobs, so both models are fitted side by side."""
     outs = []
-    for with_month in (False, True):
-        model, rows = rain_boosted_model(spark, data_dir, with_month)
+    fit = inheritable_thread_target(spark)(lambda with_month: rain_boosted_model(spark, data_dir, with_month))
+    with ThreadPoolExecutor(2) as pool:
+        fitted = list(pool.map(fit, (False, True)))
+    for with_month, (model, rows) in zip((False, True), fitted):
         o = model.transform(rows.where(F.col("split") == "test"))
         outs.append(o.select(F.lit(with_month).alias("with_month"), "reading_id",
                              F.col("precipitation_mm").alias("actual"),
