@@ -177,6 +177,9 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """Drop the documents whose language can't be told: those that are null or
-    have no letter."""
-    found = identify(docs, fit_language_model(docs), docs.columns)
+    have no letter. The others stay even if no document is labelled."""
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model, docs.columns)
     return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")

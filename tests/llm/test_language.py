@@ -34,3 +34,9 @@ def test_one_or_no_language(spark):
     only = fit_language_model(spark.createDataFrame([("some text", "xx")], "text string, lang string"))
     assert {(r.lang_pred, r.score) for r in identify(docs, only, ["lang"]).collect()} == {("xx", 1.0)}
     assert identify(docs.limit(0), only, ["lang"]).count() == 0
+
+
+def test_lettered_texts_stay_without_labels(spark):
+    rows = [(1, "some text", None), (2, "Где", None), (3, "12 ?! 3", None), (4, "", None), (5, None, None), (6, "1\nä", None)]
+    kept = keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert kept.columns == ["doc_id", "text", "lang"] and {r.doc_id for r in kept.collect()} == {1, 2, 6}
