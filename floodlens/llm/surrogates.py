@@ -24,7 +24,8 @@ FORMS = {
     "ip": r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\p{Alnum}]|\.\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}(?![\p{Alnum}])",
     "card": r"(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{3,4}|\d{13,19})(?![\p{Alnum}])",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?![\p{Alnum}])|\+\d{8,15}(?![\p{Alnum}])",
+    "phone": r"(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
+             r"|(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d|0\d)(?:[ .-]\d{2}){4}|\+\d{8,15})(?![\p{Alnum}])",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{Alnum}])",
     "name": r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Mister|Madam|Monsieur|Madame|Mme|Herrn?|Frau|Señora?|Sra?|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?",
 }

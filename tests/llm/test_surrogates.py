@@ -45,3 +45,14 @@ def test_clashing_surrogates_are_told_apart(spark):
     found = assign_surrogates(names.union(real), "key").collect()
     assert len({r.surrogate for r in found}) == len(found) == 302
     assert not {"Baker", "Novak"} & {r.surrogate for r in found}
+
+
+def test_phone_forms_are_replaced_and_other_numbers_stay(spark):
+    # Made-up numbers.
+    phones = ["(555)123-4567", "+1(555)123-4567", "+1 (555) 123-4567", "01 23 45 67 89", "01.23.45.67.89", "+33 1 23 45 67 89", "+33 (0)1 23 45 67 89"]
+    others = ["2024-01-02", "01.02.2024", "01 02 2024", "12:30", "10 20 30 40 50", "1 234 567", "(12) 34", "3.14", "12345678"]
+    rows = [(i, f"on {t}, as said") for i, t in enumerate(phones + others)]
+    found = dict(replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect())
+    for i, text in rows:
+        assert re.sub(r"\d", "0", found[i]) == re.sub(r"\d", "0", text)
+        assert (found[i] != text) == (i < len(phones)), text
