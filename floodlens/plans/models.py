@@ -31,6 +31,7 @@ from floodlens.functions.hashing import unit_draw
 from floodlens.functions.rules import alert_level, alert_recipients, cyclic, flood_label, river_status
 from floodlens.operators import clean, metrics, nearest
 from floodlens.operators import models as mdl
+from floodlens.operators.neighbours import nearest_rows
 from floodlens.plans import cityflood, history, live, places, weather
 from floodlens.session import checkpoint_dir
 from floodlens.sources.tables import read_table
@@ -203,74 +204,15 @@ def flood_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- nearest neighbours
 
-def knn_predict(train: DataFrame, test: DataFrame, keys: list[str], feats: list[str], label: str, k: int = 5,
-                block_dims: tuple[str, str] = ("z2", "z9")) -> DataFrame:
-    """Exact k nearest train rows (Euclidean over `feats`, ties to the lowest
-    key) for each test row, by blocking on two of the dimensions.
-
-    Rows with equal features (a place's dry days) are as near as each other:
-    only the k lowest keys of each feature vector can be neighbours, and each
-    test vector is searched once. Distance in all dimensions is at least the
-    distance in the two blocking dimensions, so once the k-th best candidate in a
-    vector's 3×3 block is closer than the cell size nothing outside the block
-    can beat it. Vectors without such proof retry with cells four times wider;
-    the last level's cell spans the whole extent. Candidates are cut to the top k
-    per vector before anything else moves."""
-    a, b = block_dims
-    asked = [f"q_{f}" for f in feats]
-    tests = test.select(*keys, *[F.col(f).alias(f"q_{f}") for f in feats])
-    same = Window.partitionBy(*feats).orderBy(*keys)
-    r = train.withColumn("__copy", F.row_number().over(same)).where(F.col("__copy") <= k).select(
-        *[F.col(c).alias(f"r_{c}") for c in keys], F.col(label).alias("__y"), *[F.col(f).alias(f"r_{f}") for f in feats]).checkpoint()
-    remaining = tests.select(*asked).distinct().checkpoint()
-    st = r.agg(F.min(f"r_{a}").alias("a0"), F.max(f"r_{a}").alias("a1"), F.min(f"r_{b}").alias("b0"), F.max(f"r_{b}").alias("b1"),
-               F.count(F.lit(1)).alias("n")).crossJoin(remaining.agg(
-                   F.min(f"q_{a}").alias("c0"), F.max(f"q_{a}").alias("c1"), F.min(f"q_{b}").alias("d0"), F.max(f"q_{b}").alias("d1"))).first()
-    span = max(max(st["a1"], st["c1"]) - min(st["a0"], st["c0"]), max(st["b1"], st["d1"]) - min(st["b0"], st["d0"]), 1e-9)
-    cell = max(span / math.sqrt(max(st["n"], 1)) * 4, span / 1024)
-    results = []
-    while True:
-        final = cell > span
-        qi, qj = F.floor(F.col(f"q_{a}") / cell).cast("long"), F.floor(F.col(f"q_{b}") / cell).cast("long")
-        probes = remaining.select("*", F.explode(F.transform(F.sequence(F.lit(0), F.lit(8)), lambda m: F.struct(
-            (qi + F.floor(m / 3) - 1).cast("long").alias("i"), (qj + m % 3 - 1).cast("long").alias("j")))).alias("__c"))
-        cells = r.withColumn("__c", F.struct(F.floor(F.col(f"r_{a}") / cell).cast("long").alias("i"),
-                                             F.floor(F.col(f"r_{b}") / cell).cast("long").alias("j")))
-        d2 = sum((F.pow(F.col(f"q_{f}") - F.col(f"r_{f}"), 2) for f in feats[1:]), F.pow(F.col(f"q_{feats[0]}") - F.col(f"r_{feats[0]}"), 2))
-        cand = probes.join(cells, "__c").select(*asked, *[f"r_{c}" for c in keys], "__y", F.sqrt(d2).alias("__d"))
-        w = Window.partitionBy(*asked).orderBy("__d", *[f"r_{c}" for c in keys])
-        top = cand.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") <= k)
-        agg = top.groupBy(*asked).agg(
-            F.count(F.lit(1)).alias("__n"), F.max("__d").alias("__dk"),
-            F.sort_array(F.collect_list(F.struct("__rk", "__y", *[f"r_{c}" for c in keys]))).alias("__nb"))
-        if not final:
-            agg = agg.where((F.col("__n") == k) & (F.col("__dk") < cell))
-        agg = agg.checkpoint()
-        results.append(agg)
-        if final:
-            break
-        remaining = remaining.join(agg.select(*asked), asked, "left_anti")
-        if remaining.isEmpty():
-            break
-        remaining = remaining.checkpoint()
-        cell *= 4
-    out = results[0]
-    for x in results[1:]:
-        out = out.unionByName(x)
-    return tests.join(out, asked).select(*keys, "__nb")
-
-
 def knn_flood(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each test row classified by a vote of its k nearest training rows on scaled features."""
     checkpoint_dir(spark)
     s = scaled_rows(model_rows(spark, data_dir)).dropna(subset=SCALED)
-    nb = knn_predict(s.where(F.col("split") == "train"), s.where(F.col("split") == "test"), ["place_id", "date"],
-                     SCALED, "flood", k)
-    prob = F.aggregate(F.col("__nb"), F.lit(0.0), lambda acc, x: acc + x["__y"]) / F.size("__nb")
-    names = F.transform("__nb", lambda x: F.concat(x["r_place_id"].cast("string"), F.lit(":"),
-                                                   F.date_format(x["r_date"], "yyyy-MM-dd")))
-    return nb.select("place_id", "date", prob.alias("probability"),
-                     F.when(prob >= 0.5, 1).otherwise(0).alias("prediction"), names.alias("neighbours"))
+    found = nearest_rows(s.where(F.col("split") == "train"), s.where(F.col("split") == "test"), ["place_id", "date"], SCALED, ["flood"], k)
+    floods = F.aggregate("neighbours", F.lit(0.0), lambda total, n: total + n["row"]["flood"])
+    names = F.transform("neighbours", lambda n: F.concat(n["row"]["place_id"].cast("string"), F.lit(":"), F.date_format(n["row"]["date"], "yyyy-MM-dd")))
+    rows = found.select("place_id", "date", (floods / F.size("neighbours")).alias("probability"), names.alias("neighbours"))
+    return rows.select("place_id", "date", "probability", F.when(F.col("probability") >= 0.5, 1).otherwise(0).alias("prediction"), "neighbours")
 
 
 # ---------------------------------------------------------------- network
