@@ -78,6 +78,38 @@ def explode_cells(tiles: DataFrame, extra: list[str] | None = None, invalid_nega
         "x0", "y0", "dx", "dy", "n_rows", "n_cols")
 
 
+def cell_centres(tiles: DataFrame) -> DataFrame:
+    """Distinct centres (lat, lon) of all cells, from the tiles' headers alone: their
+    number is that of the grid, however many days were landed on it."""
+    grids = tiles.select("x0", "y0", "dx", "dy", "n_rows", "n_cols").distinct()
+    rows = grids.select("*", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)).alias("row"))
+    cells = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("n_cols") - 1)).alias("col"))
+    return cells.select((F.col("y0") - (F.col("row") + 0.5) * F.col("dy")).alias("lat"),
+                        (F.col("x0") + (F.col("col") + 0.5) * F.col("dx")).alias("lon")).distinct()
+
+
+def assemble_tiles(cells: DataFrame, keys: list[str], extents: DataFrame, extent_keys: list[str], nodata: float) -> DataFrame:
+    """Tiles from single cells, the inverse of `explode_cells`.
+
+    `cells` has the keys and, on one grid for all, `grow`, `gcol` and `value`; a cell is
+    given once. `extents` has, per `extent_keys` (some of the keys), the first row and column on that grid
+    (`grow0`, `gcol0`), `n_rows`, `n_cols` and any columns to pass on. Returns a row per
+    key that has cells, with `nodata` where the value is null or a cell is missing.
+    """
+    fill = F.lit(nodata).cast(cells.schema["value"].dataType)
+    place = (F.col("grow") - F.col("grow0")) * F.col("n_cols") + F.col("gcol") - F.col("gcol0")
+    own = F.struct(place.cast("int").alias("place"), F.coalesce("value", fill).alias("value"))
+    found = cells.join(extents.select(*extent_keys, "grow0", "gcol0", "n_cols"), extent_keys).groupBy(*keys).agg(
+        F.array_sort(F.collect_list(own)).alias("own"))
+    # Each cell brings the gap before it; the last gap follows.
+    before = F.transform("own", lambda c, i: F.concat(F.array_repeat(fill, c["place"] - F.when(i > 0, F.get("own", i - 1)["place"]).otherwise(-1) - 1),
+                                                      F.array(c["value"])))
+    rest = F.array_repeat(fill, (F.col("n_rows") * F.col("n_cols") - 1 - F.element_at("own", -1)["place"]).cast("int"))
+    passed = [c for c in extents.columns if c not in ("grow0", "gcol0", *keys)]
+    return found.join(extents, extent_keys).select(
+        *keys, *passed, F.lit(nodata).alias("nodata"), F.concat(F.flatten(before), rest).alias("cells"))
+
+
 def rain_cells(rain_tiles: DataFrame) -> DataFrame:
     """Cells of the usable daily rain files, nodata or negative masked."""
     return explode_cells(usable_tiles(rain_tiles), extra=["date"], invalid_negative=True)

@@ -3,6 +3,8 @@ point-in-polygon joins, zonal raster statistics and river density."""
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,11 +142,10 @@ def river_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return river_density_frame(valid_zone_layer(spark, data_dir), read_table(spark, data_dir, "rivers"))
 
 
-def cell_zone_map(cells: DataFrame, zones: DataFrame, predicate: str = "intersects") -> DataFrame:
-    """Distinct cell centres (lat, lon) matched to zones, once per grid: the
+def cell_zone_map(tiles: DataFrame, zones: DataFrame, predicate: str = "intersects") -> DataFrame:
+    """Cell centres (lat, lon) of the tiles' grids matched to zones, once per grid: the
     daily cell table then joins this map on the centre (an equi join)."""
-    centres = cells.select("lat", "lon").distinct()
-    hits = geo.point_in_polygons(centres, ["lat", "lon"], "lon", "lat", zones.select("zone_id", "geometry"), "zone_id")
+    hits = geo.point_in_polygons(raster.cell_centres(tiles), ["lat", "lon"], "lon", "lat", zones.select("zone_id", "geometry"), "zone_id")
     if predicate == "within":
         hits = hits.where("inside")
     return hits.select("lat", "lon", "zone_id")
@@ -152,8 +153,9 @@ def cell_zone_map(cells: DataFrame, zones: DataFrame, predicate: str = "intersec
 
 def rain_cells_in_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rain cells whose centre lies in a state or on its boundary."""
-    cells = raster.rain_cells(read_table(spark, data_dir, "rain_tiles"))
-    m = cell_zone_map(cells, valid_zone_layer(spark, data_dir, "state")).select("lat", "lon").distinct()
+    tiles = read_table(spark, data_dir, "rain_tiles")
+    cells = raster.rain_cells(tiles)
+    m = cell_zone_map(tiles, valid_zone_layer(spark, data_dir, "state")).select("lat", "lon").distinct()
     return cells.join(m, ["lat", "lon"], "left_semi").select("tile_id", "date", "row", "col", "lat", "lon", "value")
 
 
@@ -165,11 +167,12 @@ def zone_date_spine(zones: DataFrame, cells: DataFrame) -> DataFrame:
     return zones.select("zone_id").crossJoin(F.broadcast(dates)).select("zone_id", F.explode("__dates").alias("date"))
 
 
-def zonal_rain(cells: DataFrame, zones: DataFrame, dates: DataFrame) -> DataFrame:
-    m = cell_zone_map(cells, zones)
-    stats = cells.join(m, ["lat", "lon"]).groupBy("zone_id", "date").agg(
+def zonal_rain(tiles: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean rain and valid cells of each zone for every date with files."""
+    m = cell_zone_map(tiles, zones)
+    stats = raster.rain_cells(tiles).join(m, ["lat", "lon"]).groupBy("zone_id", "date").agg(
         F.avg("value").alias("__m"), F.count("value").alias("valid_cells"))
-    spine = zone_date_spine(zones, dates)
+    spine = zone_date_spine(zones, raster.dated_files(tiles))
     return spine.join(stats, ["zone_id", "date"], "left").select(
         "zone_id", "date", F.coalesce("__m", F.lit(0.0)).alias("mean_mm"),
         F.coalesce("valid_cells", F.lit(0)).cast("long").alias("valid_cells"))
@@ -177,21 +180,18 @@ def zonal_rain(cells: DataFrame, zones: DataFrame, dates: DataFrame) -> DataFram
 
 def zonal_rain_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily raster rain of each valid watershed for every date with files."""
-    tiles = read_table(spark, data_dir, "rain_tiles")
-    return zonal_rain(raster.rain_cells(tiles), valid_zone_layer(spark, data_dir, "watershed"), raster.dated_files(tiles))
+    return zonal_rain(read_table(spark, data_dir, "rain_tiles"), valid_zone_layer(spark, data_dir, "watershed"))
 
 
-def terrain_band_cells(spark: SparkSession, data_dir: str, band: str) -> DataFrame:
-    t = read_table(spark, data_dir, "terrain_tiles").where(F.col("band") == band)
-    return raster.explode_cells(t)
+def terrain_band(spark: SparkSession, data_dir: str, band: str) -> DataFrame:
+    return read_table(spark, data_dir, "terrain_tiles").where(F.col("band") == band)
 
 
 def zonal_river_fraction(spark: SparkSession, data_dir: str, near: float = 0.01) -> DataFrame:
     """Share of each watershed's valid river-distance cells closer than `near`."""
     ws = valid_zone_layer(spark, data_dir, "watershed")
-    cells = terrain_band_cells(spark, data_dir, "river_distance")
-    m = cell_zone_map(cells, ws)
-    s = cells.join(m, ["lat", "lon"]).groupBy("zone_id").agg(
+    tiles = terrain_band(spark, data_dir, "river_distance")
+    s = raster.explode_cells(tiles).join(cell_zone_map(tiles, ws), ["lat", "lon"]).groupBy("zone_id").agg(
         F.count("value").alias("valid_cells"), F.count_if(F.col("value") < near).alias("near_cells"))
     out = ws.select("zone_id").join(s, "zone_id", "left").select(
         "zone_id", F.coalesce("near_cells", F.lit(0)).cast("long").alias("near_cells"),
@@ -203,14 +203,12 @@ def watershed_features(spark: SparkSession, data_dir: str, ws: DataFrame | None
     """Raw watershed features: mean daily rain, mean elevation and river
     distance of its cells, and river density."""
     ws = ws if ws is not None else valid_zone_layer(spark, data_dir, "watershed")
-    tiles = read_table(spark, data_dir, "rain_tiles")
-    rain = zonal_rain(raster.rain_cells(tiles), ws, raster.dated_files(tiles)).groupBy("zone_id").agg(
+    rain = zonal_rain(read_table(spark, data_dir, "rain_tiles"), ws).groupBy("zone_id").agg(
         F.avg("mean_mm").alias("mean_rain_mm"))
     feats = ws.select("zone_id").join(rain, "zone_id", "left")
     for band, name in [("elevation", "elevation_m"), ("river_distance", "river_distance")]:
-        cells = terrain_band_cells(spark, data_dir, band)
-        m = cell_zone_map(cells, ws)
-        means = cells.join(m, ["lat", "lon"]).groupBy("zone_id").agg(F.avg("value").alias(name))
+        tiles = terrain_band(spark, data_dir, band)
+        means = raster.explode_cells(tiles).join(cell_zone_map(tiles, ws), ["lat", "lon"]).groupBy("zone_id").agg(F.avg("value").alias(name))
         feats = feats.join(means, "zone_id", "left")
     dens = river_density_frame(ws, read_table(spark, data_dir, "rivers")).select("zone_id", "density")
     return feats.join(dens, "zone_id", "left")
@@ -400,19 +398,23 @@ def flood_rule_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill.withColumn("rank", F.row_number().over(order))
 
 
+def monthly_tiles(tiles: DataFrame) -> DataFrame:
+    """The usable monthly rain files with their year and month: visible, whole, dated by
+    name, and the first of several for one month and place."""
+    tiles = tiles.where(~F.col("file_name").startswith(".") & (F.size("cells") == F.col("n_rows") * F.col("n_cols")))
+    stamp = F.regexp_extract("file_name", r"(\d{4}[._](0[1-9]|1[0-2]))", 1)
+    tiles = tiles.withColumns({"year": F.substring(stamp, 1, 4).try_cast("int"), "month": F.substring(stamp, 6, 2).try_cast("int")})
+    return series.first_per_key(tiles.where(F.col("month").isNotNull()), ["year", "month", "x0", "y0"], [F.col("tile_id")])
+
+
 def zone_rain_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and range over the years of each watershed's rain in each
     calendar month, from the monthly rain rasters.
 
     Cell centres are matched to watersheds once per grid, not once per month."""
-    tiles = read_table(spark, data_dir, "rain_month_tiles").where(
-        ~F.col("file_name").startswith(".") & (F.size("cells") == F.col("n_rows") * F.col("n_cols")))
-    stamp = F.regexp_extract("file_name", r"(\d{4}[._](0[1-9]|1[0-2]))", 1)
-    tiles = tiles.withColumns({"year": F.substring(stamp, 1, 4).try_cast("int"), "month": F.substring(stamp, 6, 2).try_cast("int")})
-    tiles = series.first_per_key(tiles.where(F.col("month").isNotNull()), ["year", "month", "x0", "y0"], [F.col("tile_id")])
+    tiles = monthly_tiles(read_table(spark, data_dir, "rain_month_tiles"))
     watersheds = valid_zone_layer(spark, data_dir, "watershed")
-    grids = tiles.dropDuplicates(["x0", "y0", "dx", "dy", "n_rows", "n_cols"])
-    centres = cell_zone_map(raster.explode_cells(grids), watersheds)
+    centres = cell_zone_map(tiles, watersheds)
     cells = raster.explode_cells(tiles, ["year", "month"], invalid_negative=True).withColumn("value", nan_as_null("value"))
     yearly = cells.where(F.col("value").isNotNull()).join(centres, ["lat", "lon"]).groupBy("zone_id", "month", "year").agg(
         F.avg("value").alias("mm"))
@@ -422,3 +424,32 @@ def zone_rain_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     months = watersheds.select("zone_id", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
     return months.join(stats, ["zone_id", "month"], "left").select(
         "zone_id", "month", F.coalesce("years", F.lit(0)).alias("years"), "mean_mm", "stddev_mm", "min_mm", "max_mm")
+
+
+def clip_monthly_rain(tiles: DataFrame, zones: DataFrame) -> DataFrame:
+    """Monthly rain of each zone as rasters of the zone's own extent.
+
+    A zone's cells are all grid cells with their centre inside it or on its boundary. One
+    row per zone and month in which a file covers any of them; cells outside the zone,
+    without a valid value or without a file hold the nodata value -9999."""
+    tiles = monthly_tiles(tiles).checkpoint()
+    west, north = tiles.agg(F.min("x0"), F.max("y0")).first()
+    cells = raster.explode_cells(tiles, ["year", "month"], invalid_negative=True).withColumn("value", nan_as_null("value").cast("float"))
+    cells = raster.mosaic(cells, north or 0.0, west or 0.0)
+    # A cell's place on the grid is the same in every month.
+    places = raster.mosaic(raster.explode_cells(tiles.dropDuplicates(["x0", "y0", "dx", "dy", "n_rows", "n_cols"])), north or 0.0, west or 0.0)
+    places = places.join(cell_zone_map(tiles, zones), ["lat", "lon"]).select(
+        "zone_id", "grow", "gcol", "dx", "dy", (F.col("x0") + F.col("col") * F.col("dx")).alias("x"), (F.col("y0") - F.col("row") * F.col("dy")).alias("y")).checkpoint()
+    extents = places.groupBy("zone_id").agg(
+        F.min("grow").alias("grow0"), F.min("gcol").alias("gcol0"), F.min("x").alias("x0"), F.max("y").alias("y0"), F.min("dx").alias("dx"),
+        F.min("dy").alias("dy"), (F.max("grow") - F.min("grow") + 1).alias("n_rows"), (F.max("gcol") - F.min("gcol") + 1).alias("n_cols"))
+    own = cells.select("year", "month", "grow", "gcol", "value").join(places.select("zone_id", "grow", "gcol").distinct(), ["grow", "gcol"])
+    return raster.assemble_tiles(own, ["zone_id", "year", "month"], extents, ["zone_id"], -9999.0)
+
+
+def state_rain_rasters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly rain rasters clipped and cropped to each state. They are written as a tile
+    table to `out_dir` (by default a new folder in the checkpoint folder) and read back."""
+    out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/state-rain-{uuid4().hex}"
+    clip_monthly_rain(read_table(spark, data_dir, "rain_month_tiles"), valid_zone_layer(spark, data_dir, "state")).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
