@@ -49,6 +49,57 @@ def quantiles(df: DataFrame, cols: list[str], at: list[float]) -> DataFrame:
                       for i in range(len(cols)) for k in range(len(at))])
 
 
+def count_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """How often each value occurs per key: (keys, value, n). NaN counts as null, and
+    nulls are left out."""
+    v = clean_number(F.col(value).cast("double")).alias("value")
+    return df.select(*keys, v).where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count("*").alias("n"))
+
+
+def group_quantiles(counts: DataFrame, keys: list[str], at: list[float]) -> DataFrame:
+    """Exact quantiles per group, from counted values: (keys, values, q), where `q` holds
+    one quantile for each of `at`, with linear interpolation.
+
+    All groups are cut at the same places into ranges of values. Only the ranges in which
+    a group's wanted ranks fall are sorted, so a large group is spread over many tasks."""
+    spark = counts.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = counts.agg(F.percentile_approx("value", [i / ranges for i in range(1, ranges)] or [0.5], 10000).alias("cuts"))
+    parts = counts.crossJoin(F.broadcast(cuts)).select(
+        *keys, "value", "n", F.size(F.filter(F.coalesce("cuts", F.array()), lambda x: x < F.col("value"))).alias("part"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = parts.groupBy(*keys, "part").agg(F.sum("n").alias("size")).select(
+        *keys, "part", (F.sum("size").over(upto) - F.col("size")).alias("start"), F.sum("size").over(upto).alias("end"), F.sum("size").over(group).alias("values"))
+    place = F.col("at") * (F.col("values") - 1)
+    ranks = sizes.select("*", F.posexplode(F.array(*(F.lit(float(q)) for q in at))).alias("k", "at")).select(
+        *keys, "part", "start", "values", "k", place.alias("place"), F.explode(F.array_distinct(F.array(F.floor(place), F.ceil(place)))).alias("rank"),
+        "end").where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("end")))
+    wanted = ranks.groupBy(*keys, "part", "start", "values").agg(F.collect_list(F.struct("k", "place", "rank")).alias("wanted"))
+    within = Window.partitionBy(*keys, "part").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = parts.join(wanted, [*keys, "part"]).select(*keys, "values", "value", "n", "wanted", (F.col("start") + F.sum("n").over(within)).alias("last"))
+    found = held.select(*keys, "values", "value", F.inline(F.filter(
+        "wanted", lambda w: (w["rank"] < F.col("last")) & (w["rank"] >= F.col("last") - F.col("n")))))
+    low, share = F.min("value"), F.first("place") - F.floor(F.first("place"))
+    each = found.groupBy(*keys, "values", "k").agg((low + share * (F.max("value") - low)).alias("q"))
+    return each.groupBy(*keys, "values").agg(F.transform(F.array_sort(F.collect_list(F.struct("k", "q"))), lambda x: x["q"]).alias("q"))
+
+
+def box_plots(df: DataFrame, keys: list[str], value: str, tolerance: float = 1e-6) -> DataFrame:
+    """Box-plot figures per group: quartiles, the values outside the fences (1.5 quartile
+    ranges beyond the quartiles) by more than `tolerance`, and the extremes of the rest."""
+    checkpoint_dir(df.sparkSession)
+    counts = count_values(df, keys, value).checkpoint()
+    quartiles = group_quantiles(counts, keys, [0.25, 0.5, 0.75]).select(
+        *keys, "values", *(F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))))
+    reach = 1.5 * (F.col("q3") - F.col("q1")) + tolerance
+    inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
+    return counts.join(quartiles, keys).groupBy(*keys, "values", "q1", "median", "q3").agg(
+        F.min(F.when(inside, F.col("value"))).alias("least"), F.max(F.when(inside, F.col("value"))).alias("most"),
+        F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("outliers")).select(
+        *keys, "values", "q1", "median", "q3", F.least("least", "q1").alias("whisker_low"), F.greatest("most", "q3").alias("whisker_high"), "outliers")
+
+
 def null_audit(df: DataFrame, nan_is_null: bool = True) -> DataFrame:
     """Nulls per column and in total; the '*' row carries the veracity, the
     percentage of rows without any null."""

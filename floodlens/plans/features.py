@@ -156,3 +156,31 @@ select band, count(risk) as rows, avg(risk) as mean_risk, count(*) filter (where
   case when min(rain_mm) < max(rain_mm) then regr_intercept(risk, rain_mm) end as intercept
 from j group by band
 """
+
+
+def rain_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of weekly rain, on flood days (over 60 mm in 3 rows or 120 mm in
+    7) against other days, and per city and calendar month."""
+    keys, day = ["station_id"], "date"
+    sums = history.merged_history(spark, data_dir).select(
+        "city", F.substring(F.col("date").cast("string"), 5, 2).alias("month"),
+        *(F.round(series.rolling_sum("rain_mm", keys, day, n, full=False), 6).alias(f"rain{n}") for n in (3, 7)))
+    flood = F.coalesce((F.col("rain3") > 60) | (F.col("rain7") > 120), F.lit(False))
+    groups = F.array(F.struct(F.lit("flood").alias("grouping"), F.when(flood, "1").otherwise("0").alias("label")),
+                     F.struct(F.lit("city month").alias("grouping"), F.concat_ws(" ", "city", "month").alias("label")))
+    return profile.box_plots(sums.where("rain7 is not null").select("rain7", F.inline(groups)), ["grouping", "label"], "rain7")
+
+
+RAIN_BOX_PLOTS_SQL = f"""
+with m as ({history.MERGED_HISTORY_SQL}),
+r as (select city, substr(date::varchar, 5, 2) as month, round(sum(rain_mm) over w3, 6) r3, round(sum(rain_mm) over w7, 6) v from m
+  window w3 as (partition by station_id order by date rows between 2 preceding and current row),
+         w7 as (partition by station_id order by date rows between 6 preceding and current row)),
+g as (select 'flood' as grouping, case when r3 > 60 or v > 120 then '1' else '0' end as label, v from r where v is not null
+  union all select 'city month', city || ' ' || month, v from r where v is not null),
+q as (select grouping, label, count(*) n, quantile_cont(v, 0.25) q1, quantile_cont(v, 0.5) q2, quantile_cont(v, 0.75) q3 from g group by all),
+f as (select g.*, n, q1, q2, q3, v between q1 - 1.5 * (q3 - q1) - 1e-6 and q3 + 1.5 * (q3 - q1) + 1e-6 as inside from g join q using (grouping, label))
+select grouping, label, n as values, q1, q2 as median, q3, least(min(v) filter (inside), q1) as whisker_low,
+  greatest(max(v) filter (inside), q3) as whisker_high, count(*) filter (not inside) as outliers
+from f group by grouping, label, n, q1, q2, q3
+"""

@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle import compare
 
-MODULES = ["weather", "live", "history", "feeds", "cityflood", "places", "rasters", "zones", "regional", "features"]
+MODULES = ["weather", "live", "history", "feeds", "cityflood", "places", "rasters", "zones", "regional", "features", "readings"]
 
 
 def _pairs():
