@@ -14,6 +14,7 @@ from floodlens.operators import geometry as geo
 from floodlens.operators import raster, series
 from floodlens.plans import history
 from floodlens.session import checkpoint_dir
+from floodlens.sources.geojson import read_geojson, write_geojson
 from floodlens.sources.tables import read_table
 
 # Selection box for zones (degrees, closed): lon 68–75, lat 20–24.5.
@@ -453,3 +454,34 @@ def state_rain_rasters(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/state-rain-{uuid4().hex}"
     clip_monthly_rain(read_table(spark, data_dir, "rain_month_tiles"), valid_zone_layer(spark, data_dir, "state")).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+LAYER_PROPERTIES = "layer string, feature_id long, name string, waterway string, density double"
+
+
+def layer_features(zones: DataFrame, rivers: DataFrame) -> DataFrame:
+    """Features of the layers state, watershed and river: valid zones with their river
+    density, and natural waterways with finite coordinates."""
+    density = river_density_frame(zones, rivers).select("zone_id", "density")
+    areas = zones.join(density, "zone_id", "left").select(
+        F.col("kind").alias("layer"), F.col("zone_id").alias("feature_id"), "name", F.lit(None).cast("string").alias("waterway"), "density", "geometry")
+    finite = F.forall(geo.all_vertices(F.col("geometry")), lambda v: F.coalesce((F.abs(v["x"]) < float("inf")) & (F.abs(v["y"]) < float("inf")), F.lit(False)))
+    lines = rivers.where(F.col("waterway").isin("river", "stream", "canal") & F.col("geometry.kind").isin("LineString", "MultiLineString") & finite)
+    return areas.where(F.col("layer").isin("state", "watershed")).unionByName(lines.select(
+        F.lit("river").alias("layer"), F.col("river_id").alias("feature_id"), "name", "waterway", F.lit(None).cast("double").alias("density"), "geometry"))
+
+
+def map_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish states, watersheds and rivers as map layers and load them again.
+
+    Each layer becomes `out_dir`/<layer>.geojson, and its attributes the CSV table
+    `out_dir`/<layer> (by default in a new folder in the checkpoint folder)."""
+    out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/layers-{uuid4().hex}"
+    features = layer_features(valid_zone_layer(spark, data_dir), read_table(spark, data_dir, "rivers")).checkpoint()
+    loaded = []
+    for layer in ("state", "watershed", "river"):
+        own = features.where(F.col("layer") == layer)
+        own.drop("geometry").write.csv(f"{out_dir}/{layer}", header=True, escape='"')
+        write_geojson(own, f"{out_dir}/{layer}.geojson", "feature_id")
+        loaded.append(read_geojson(spark, f"{out_dir}/{layer}.geojson", LAYER_PROPERTIES))
+    return loaded[0].unionByName(loaded[1]).unionByName(loaded[2])

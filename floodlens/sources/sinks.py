@@ -67,24 +67,6 @@ def replace_table(df: DataFrame, path: str, staging_root: str, partition_cols: l
     rename(spark, staged, path)
 
 
-def write_geojson(df: DataFrame, path: str, geometry: str = "geometry") -> None:
-    """Write a layer as GeoJSON features, one per line; the attributes become
-    properties and the geometry struct is written in GeoJSON form."""
-    from pyspark.sql import functions as F
-
-    attrs = [c for c in df.columns if c != geometry]
-    kind = F.col(f"{geometry}.kind")
-    coords = F.transform(F.col(f"{geometry}.parts"), lambda p: F.transform(
-        p, lambda r: F.transform(r, lambda v: F.array(v["x"], v["y"]))))
-    text = (F.when(kind == "Polygon", F.to_json(coords[0]))
-            .when(kind == "LineString", F.to_json(coords[0][0]))
-            .when(kind == "MultiLineString", F.to_json(F.transform(coords, lambda p: p[0])))
-            .otherwise(F.to_json(coords)))
-    line = F.concat(F.lit('{"type":"Feature","properties":'), F.to_json(F.struct(*attrs)),
-                    F.lit(',"geometry":{"type":"'), kind, F.lit('","coordinates":'), text, F.lit("}}"))
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
-
-
 def export_alerts(alerts: DataFrame, path: str) -> None:
     """Write alert records as JSON documents, one per line."""
     from pyspark.sql import functions as F

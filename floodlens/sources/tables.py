@@ -22,31 +22,3 @@ def read_csv(spark: SparkSession, path: str, schema: str, columns: list[str] | N
             raise
         df = spark.createDataFrame([], schema)
     return df.select(*columns) if columns else df
-
-
-def read_geojson(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read a GeoJSON layer written one feature per line into (properties...,
-    geometry struct). `kind` is the layer's geometry type."""
-    from pyspark.sql import functions as F
-
-    raw = spark.read.text(path).select(F.col("value"))
-    coords = F.get_json_object("value", "$.geometry.coordinates")
-    depth = {"Point": "array<double>", "LineString": "array<array<double>>", "MultiLineString": "array<array<array<double>>>",
-             "Polygon": "array<array<array<double>>>", "MultiPolygon": "array<array<array<array<double>>>>"}[kind]
-    parsed = F.from_json(coords, depth)
-
-    def vert(a):
-        return F.struct(a[0].alias("x"), a[1].alias("y"))
-
-    if kind == "LineString":
-        parts = F.array(F.array(F.transform(parsed, vert)))
-    elif kind == "MultiLineString":
-        parts = F.transform(parsed, lambda line: F.array(F.transform(line, vert)))
-    elif kind == "Polygon":
-        parts = F.array(F.transform(parsed, lambda ring: F.transform(ring, vert)))
-    elif kind == "MultiPolygon":
-        parts = F.transform(parsed, lambda p: F.transform(p, lambda ring: F.transform(ring, vert)))
-    else:
-        parts = F.array(F.array(F.array(vert(parsed))))
-    return raw.select(F.get_json_object("value", "$.properties").alias("properties"),
-                      F.struct(F.lit(kind).alias("kind"), parts.alias("parts")).alias("geometry"))

@@ -1,13 +1,11 @@
 """Small operators on made-up rows."""
 
 import math
-import os
-import tempfile
 
 from pyspark.sql import functions as F
 
 from floodlens.operators import clean, geometry, profile, series
-from floodlens.sources import sinks, tables
+from floodlens.sources import tables
 
 
 def test_normalize_and_coerce(spark):
@@ -52,15 +50,6 @@ def test_regular_grid(spark):
     assert g.count() == 16 * 15 and g.agg(F.max("lat"), F.max("lon")).first() == (36.0, 96.0)
 
 
-def test_geojson_round_trip(spark):
-    layer = spark.createDataFrame([(7, "a", ("Polygon", [[[(68.0, 20.0), (69.0, 20.0), (69.0, 21.0), (68.0, 20.0)]]]))],
-                                  "zone_id int, name string, geometry struct<kind:string,parts:array<array<array<struct<x:double,y:double>>>>>")
-    path = os.path.join(tempfile.mkdtemp(prefix="geojson-"), "layer")
-    sinks.write_geojson(layer, path)
-    back = tables.read_geojson(spark, path, "Polygon").first()
-    assert back.geometry == layer.first().geometry and '"zone_id":7' in back.properties
-
-
 def test_read_csv_missing_path_is_empty(spark):
     df = tables.read_csv(spark, "/nonexistent/folder/x.csv", "a int, b string")
     assert df.count() == 0 and df.columns == ["a", "b"]
