@@ -514,12 +514,10 @@ def score_features(model, feats: DataFrame) -> DataFrame:
     return out.select("city", F.bround(mdl.positive_probability(out), 3).alias("probability"))
 
 
-def flood_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every watched city's current conditions scored by the saved boosted
-    flood model, with alert level, recipients and river status."""
-    snap = live.current_snapshot(spark, data_dir)
-    feats = live.features_from_prepared(live.prepare_flood_inputs(snap))
-    scored = score_features(boosted_model(spark, data_dir), feats)
+def score_snapshot(snap: DataFrame, model) -> DataFrame:
+    """Flood probability of every city of a live snapshot, with alert level, recipients
+    and river status."""
+    scored = score_features(model, live.features_from_prepared(live.prepare_flood_inputs(snap)))
     river = snap.select("city", F.when(F.col("river").isNull() & F.col("level").isNull() & F.col("station").isNull(),
                                        F.lit("N/A")).otherwise(river_status("level")).alias("river_status"))
     lvl = alert_level("probability")
@@ -527,6 +525,11 @@ def flood_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
                                               alert_recipients(lvl).alias("recipients"), "river_status")
 
 
+def flood_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every watched city's current conditions scored by the saved boosted flood model."""
+    return score_snapshot(live.current_snapshot(spark, data_dir), boosted_model(spark, data_dir))
+
+
 def two_stage_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's rain predicted from each watched city's latest weather (floored
     at 0), then fed to the flood model in place of observed rain."""

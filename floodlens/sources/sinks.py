@@ -65,10 +65,3 @@ def replace_table(df: DataFrame, path: str, staging_root: str, partition_cols: l
         rename(spark, path, f"{path.rstrip('/')}{ASIDE}{time.time_ns()}")
     fs.mkdirs(target.getParent())
     rename(spark, staged, path)
-
-
-def export_alerts(alerts: DataFrame, path: str) -> None:
-    """Write alert records as JSON documents, one per line."""
-    from pyspark.sql import functions as F
-
-    alerts.select(F.to_json(F.struct(*alerts.columns)).alias("value")).write.mode("overwrite").text(path)
