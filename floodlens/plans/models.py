@@ -22,7 +22,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -472,38 +471,74 @@ def station_flood_model(days: DataFrame, sites: DataFrame):
 
 # ---------------------------------------------------------------- tuning
 
+FOLDS = 3
+
+
+def usable_folds(rows: DataFrame, label: str, classes: bool) -> list[int]:
+    """Folds whose rows can score a model fitted on the others: both have rows and, for
+    classifiers, both classes."""
+    counts = {(r["fold"], r["y"]): r["n"] for r in rows.groupBy("fold", (F.col(label) if classes else F.lit(0)).alias("y")).agg(F.count("*").alias("n")).collect()}
+    wanted = (0, 1) if classes else (0,)
+    return [f for f in range(FOLDS) if all(counts.get((f, y)) and any(counts.get((g, y)) for g in range(FOLDS) if g != f) for y in wanted)]
+
+
+def fit_fold(est, rows: DataFrame, fold: int, evaluator) -> tuple[float, int]:
+    """Fit on all folds but one and score that one. Boosting stops when more trees no
+    longer help the held-out rows; returns the score and the number of trees, if any."""
+    held = F.col("fold") == fold
+    if est.hasParam("validationIndicatorCol"):
+        model = est.copy({est.validationIndicatorCol: "held"}).fit(rows.withColumn("held", held))
+    else:
+        model = est.fit(rows.where(~held))
+    return evaluator.evaluate(model.transform(rows.where(held))), model.getNumTrees if est.hasParam("validationIndicatorCol") else 0
+
+
+def tune(est, grid: list[dict], rows: DataFrame, label: str, evaluator, classes: bool) -> list[tuple]:
+    """Cross-validate every setting: (setting, mean score, trees), the score null if no fold
+    can give one. Fits are chains of short jobs, so several run side by side."""
+    folds = usable_folds(rows, label, classes)
+    tasks = [(i, fold) for i in range(len(grid)) for fold in folds]
+    run = inheritable_thread_target(rows.sparkSession)(lambda task: fit_fold(est.copy(grid[task[0]]), rows, task[1], evaluator))
+    with ThreadPoolExecutor(6) as pool:
+        found = list(pool.map(run, tasks))
+    results = []
+    for i, setting in enumerate(grid):
+        own = [f for task, f in zip(tasks, found) if task[0] == i]
+        results.append((setting, float(np.mean([s for s, _ in own])) if own else None, round(np.mean([n for _, n in own])) if own else 0))
+    return results
+
+
 def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid search by 3-fold cross-validation around the models in use: ROC AUC
-    for flood classifiers, R² for rain regressors. One row per setting with its
-    mean metric, the best per model flagged; the best is refitted on all training
-    rows and saved as tuned_<model>. Rows without all inputs have no part in it."""
-    flood = [
-        ("flood_logistic", LogisticRegression(featuresCol="features", labelCol="flood", maxIter=100), "regParam",
-         [0.0001, 0.01, 1.0]),
-        ("flood_boosted", boosted_estimator(), "maxDepth", [3, 6]),
-    ]
-    rain = [
-        ("rain_linear", LinearRegression(featuresCol="features", labelCol="precipitation_mm"), "regParam", [0.0, 1.0]),
-        ("rain_boosted", rain_estimator(), "maxDepth", [3, 6]),
+    """Grid search by 3-fold cross-validation around the models in use: ROC AUC for flood
+    classifiers, R² for rain regressors. One row per setting with its mean score, the best
+    per model flagged. The best is refitted on all training rows, boosted trees with as
+    many as helped on held-out rows, and saved as tuned_<model>. Rows without all inputs
+    have no part in it; folds of one flood class can't be scored, and readings
+    of faulty sensors, whose errors would outweigh all others, are left out."""
+    readings = weather_model_rows(spark, data_dir).join(weather.sensor_anomalies(spark, data_dir).select("reading_id"), "reading_id", "left_anti")
+    tasks = [
+        ("flood", "flood", model_rows(spark, data_dir), FEATURES, BinaryClassificationEvaluator(labelCol="flood", metricName="areaUnderROC"), [
+            ("flood_logistic", LogisticRegression(featuresCol="features", labelCol="flood", maxIter=100), "regParam", [0.0001, 0.01, 1.0]),
+            ("flood_boosted", boosted_estimator(), "maxDepth", [3, 6])]),
+        ("rain", "precipitation_mm", readings, WEATHER_INPUTS, RegressionEvaluator(labelCol="precipitation_mm", metricName="r2"), [
+            ("rain_linear", LinearRegression(featuresCol="features", labelCol="precipitation_mm"), "regParam", [0.0, 1.0]),
+            ("rain_boosted", rain_estimator(), "maxDepth", [3, 6])]),
     ]
     recs = []
-    for task, data, feats, grid, evaluator in [
-        ("flood", model_rows(spark, data_dir), FEATURES, flood,
-         BinaryClassificationEvaluator(labelCol="flood", metricName="areaUnderROC")),
-        ("rain", weather_model_rows(spark, data_dir), WEATHER_INPUTS, rain,
-         RegressionEvaluator(labelCol="precipitation_mm", metricName="r2")),
-    ]:
+    for task, label, data, feats, evaluator, candidates in tasks:
         train = data.where(F.col("split") == "train").dropna(subset=feats)
-        folds = mdl.compact(VectorAssembler(inputCols=feats, outputCol="features").transform(train).withColumn(
-            "fold", F.pmod(F.xxhash64(*data.columns[:2]), F.lit(3)).cast("int")))
-        for name, est, param, values in grid:
-            fitted = CrossValidator(
-                estimator=est, estimatorParamMaps=ParamGridBuilder().addGrid(est.getParam(param), values).build(),
-                evaluator=evaluator, numFolds=3, foldCol="fold", parallelism=4, seed=SEED).fit(folds)
-            fitted.bestModel.write().overwrite().save(mdl.model_path(spark, f"tuned_{name}", data_dir))
-            best = int(np.argmax(fitted.avgMetrics))
-            recs += [(task, name, f"{param}={v}", evaluator.getMetricName(), float(score), i == best)
-                     for i, (v, score) in enumerate(zip(values, fitted.avgMetrics))]
+        rows = mdl.compact(VectorAssembler(inputCols=feats, outputCol="features").transform(train).withColumn(
+            "fold", F.pmod(F.xxhash64(*data.columns[:2]), F.lit(FOLDS)).cast("int")))
+        for name, est, param, values in candidates:
+            results = tune(est, [{est.getParam(param): v} for v in values], rows, label, evaluator, task == "flood")
+            scores = [score for _, score, _ in results]
+            best = int(np.nanargmax(scores)) if None not in scores else None
+            if best is not None:
+                setting, _, trees = results[best]
+                chosen = est.copy(setting | ({est.maxIter: trees} if trees else {}))
+                chosen.fit(rows).write().overwrite().save(mdl.model_path(spark, f"tuned_{name}", data_dir))
+            recs += [(task, name, f"{param}={v}" + (f", trees={trees}" if trees else ""), evaluator.getMetricName(), score, i == best)
+                     for i, (v, (_, score, trees)) in enumerate(zip(values, results))]
     return spark.createDataFrame(recs, "task string, model string, params string, metric string, score double, best boolean")
 
 
