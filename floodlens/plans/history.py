@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from floodlens.functions.hashing import unit_draw
 from floodlens.functions.rules import FLOOD_PRESETS, clean_number, flood_label, yyyymmdd_to_date
 from floodlens.operators import metrics, nearest, profile, series
-from floodlens.session import checkpoint_dir
+from floodlens.session import checkpoint_dir, output_dir
 from floodlens.sources.sinks import write_partitioned
 from floodlens.sources.tables import read_table
 
@@ -67,10 +67,16 @@ def write_merged_history(merged: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- audits
 
-def rain_daily_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_daily_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One audit row: rows, repeated rows, distinct stations and cities, nulls
     per column, veracity and −999 fill rows. Grouping on the whole row once
-    gives every figure in a second tiny aggregate."""
+    gives every figure in a second tiny aggregate.
+
+    Describe statistics and correlations of the numeric columns and a rain histogram are
+    written to `out_dir` (by default a new folder in the checkpoint folder)."""
+    out_dir = output_dir(spark, "rain-audit", out_dir)
+    for name, part in (("describe", rain_daily_describe), ("correlations", rain_daily_correlations), ("histogram", rain_daily_histogram)):
+        part(spark, data_dir).write.parquet(f"{out_dir}/{name}")
     raw = read_table(spark, data_dir, "rain_daily")
     cols = [c.lower() for c in raw.columns]
     raw = raw.toDF(*cols)

@@ -32,7 +32,7 @@ from floodlens.operators import clean, metrics, nearest
 from floodlens.operators import models as mdl
 from floodlens.operators.neighbours import nearest_rows
 from floodlens.plans import cityflood, history, live, places, weather
-from floodlens.session import checkpoint_dir
+from floodlens.session import checkpoint_dir, output_dir
 from floodlens.sources.tables import read_table
 
 FEATURES = [f"f{i}" for i in range(1, 11)]
@@ -64,9 +64,13 @@ def scaling_stats(rows: DataFrame) -> DataFrame:
                                                     F.col(f"s_{f}").alias("std")) for f in FEATURES])))
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """z-score statistics of the ten flood features from training rows only."""
-    return scaling_stats(model_rows(spark, data_dir))
+def standardize_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """z-score statistics of the ten flood features from training rows only. The scaled
+    rows are written to `out_dir`, a folder per split (by default in a new folder in the
+    checkpoint folder)."""
+    rows = model_rows(spark, data_dir)
+    scaled_rows(rows).write.partitionBy("split").parquet(output_dir(spark, "scaled", out_dir))
+    return scaling_stats(rows)
 
 
 def scaled_rows(rows: DataFrame) -> DataFrame:
@@ -79,11 +83,6 @@ def scaled_rows(rows: DataFrame) -> DataFrame:
     return j.select(*rows.columns, *z)
 
 
-def write_scaled_rows(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write scaled train and test rows, one folder per split."""
-    scaled_rows(model_rows(spark, data_dir)).write.mode("overwrite").partitionBy("split").parquet(out_dir)
-
-
 def _scored(df: DataFrame, prob: F.Column) -> DataFrame:
     return df.select("place_id", "date", "flood", prob.alias("probability")).withColumn(
         "prediction", F.when(F.col("probability") >= 0.5, 1).otherwise(0))
@@ -290,21 +289,21 @@ def least_squares(df: DataFrame, features: list[str], label: str, alphas: dict[s
     return out
 
 
-def rain_linear(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+def rain_linear(spark: SparkSession, data_dir: str, alpha: float = 1.0, out_dir: str | None = None) -> DataFrame:
     """Least-squares and ridge (α = 1) fits of precipitation on the five weather
-    measures, unscaled, intercept unpenalised: one row per model and term."""
-    tr = weather_model_rows(spark, data_dir).where(F.col("split") == "train")
-    recs = least_squares(tr, WEATHER_INPUTS, "precipitation_mm", {"ols": 0.0, "ridge": alpha})
-    return spark.createDataFrame(recs, "model string, term string, coefficient double")
+    measures, unscaled, intercept unpenalised: one row per model and term. Their errors on
+    the test rows are written to `out_dir` (by default a new folder in the checkpoint folder)."""
+    rows = weather_model_rows(spark, data_dir)
+    recs = least_squares(rows.where(F.col("split") == "train"), WEATHER_INPUTS, "precipitation_mm", {"ols": 0.0, "ridge": alpha})
+    coefs = spark.createDataFrame(recs, "model string, term string, coefficient double")
+    linear_metrics(rows.where(F.col("split") == "test"), coefs).write.parquet(output_dir(spark, "rain-linear", out_dir))
+    return coefs
 
 
-def rain_linear_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-row regression metrics of the two linear rain models."""
-    rows = weather_model_rows(spark, data_dir)
-    coefs = rain_linear(spark, data_dir)
+def linear_metrics(test: DataFrame, coefs: DataFrame) -> DataFrame:
+    """Regression metrics of each linear rain model on the given rows."""
     wide = coefs.groupBy("model").pivot("term", ["intercept"] + WEATHER_INPUTS).agg(F.first("coefficient"))
-    test = rows.where(F.col("split") == "test").crossJoin(F.broadcast(wide.select(
-        "model", *[F.col(c).alias(f"b_{c}") for c in ["intercept"] + WEATHER_INPUTS])))
+    test = test.crossJoin(F.broadcast(wide.select("model", *[F.col(c).alias(f"b_{c}") for c in ["intercept"] + WEATHER_INPUTS])))
     pred = F.col("b_intercept") + sum((F.col(c) * F.col(f"b_{c}") for c in WEATHER_INPUTS), F.lit(0.0))
     return metrics.regression_metrics(test.withColumn("prediction", pred), "precipitation_mm", "prediction", ["model"])
 

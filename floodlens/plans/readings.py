@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from functools import reduce
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodlens.operators import clean
-from floodlens.session import checkpoint_dir
+from floodlens.session import output_dir
 from floodlens.sources.tables import read_table
 
 FEEDS = {"weather": "weather_log", "rain": "rain_log", "river": "river_log"}
@@ -38,7 +36,7 @@ def live_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """The weather, rain and river logs as one table, without readings that were delivered
     again. It is written to `out_dir`, one folder per feed (by default a new folder in the
     checkpoint folder), and read back."""
-    out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/readings-{uuid4().hex}"
+    out_dir = output_dir(spark, "readings", out_dir)
     merged = merge_readings({feed: read_table(spark, data_dir, table) for feed, table in FEEDS.items()})
     merged.write.partitionBy("feed").parquet(out_dir)
     return spark.read.parquet(out_dir).select("feed", *READING)

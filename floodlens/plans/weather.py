@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from floodlens.functions.hashing import unit_draw
 from floodlens.functions.rules import clean_number, is_true, nan_as_null, rain_class, river_status
 from floodlens.operators import clean, profile, series
+from floodlens.session import output_dir
 from floodlens.sources.tables import read_table
 
 WEATHER_MEASURES = [
@@ -224,8 +225,12 @@ from c order by wind_speed_kmh desc, reading_id desc limit 10
 
 # ---------------------------------------------------------------- audits
 
-def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, rows with an invalid time, first and last time and cities per live feed."""
+def feed_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows, rows with an invalid time, first and last time and cities per live feed.
+
+    Which feeds have rows of each watched city is written to `out_dir`/cities (by default
+    in a new folder in the checkpoint folder)."""
+    feed_presence(spark, data_dir).write.parquet(f"{output_dir(spark, 'feed-status', out_dir)}/cities")
     feeds = [("weather", "weather_log"), ("rain", "rain_log"), ("river", "river_log")]
     tagged = None
     for tag, table in feeds:

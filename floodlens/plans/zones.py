@@ -3,8 +3,6 @@ point-in-polygon joins, zonal raster statistics and river density."""
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from floodlens.functions.rules import nan_as_null
 from floodlens.operators import geometry as geo
 from floodlens.operators import raster, series
 from floodlens.plans import history
-from floodlens.session import checkpoint_dir
+from floodlens.session import checkpoint_dir, output_dir
 from floodlens.sources.geojson import read_geojson, write_geojson
 from floodlens.sources.tables import read_table
 
@@ -451,7 +449,7 @@ def clip_monthly_rain(tiles: DataFrame, zones: DataFrame) -> DataFrame:
 def state_rain_rasters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly rain rasters clipped and cropped to each state. They are written as a tile
     table to `out_dir` (by default a new folder in the checkpoint folder) and read back."""
-    out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/state-rain-{uuid4().hex}"
+    out_dir = output_dir(spark, "state-rain", out_dir)
     clip_monthly_rain(read_table(spark, data_dir, "rain_month_tiles"), valid_zone_layer(spark, data_dir, "state")).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
@@ -476,7 +474,7 @@ def map_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     Each layer becomes `out_dir`/<layer>.geojson, and its attributes the CSV table
     `out_dir`/<layer> (by default in a new folder in the checkpoint folder)."""
-    out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/layers-{uuid4().hex}"
+    out_dir = output_dir(spark, "layers", out_dir)
     features = layer_features(valid_zone_layer(spark, data_dir), read_table(spark, data_dir, "rivers")).checkpoint()
     loaded = []
     for layer in ("state", "watershed", "river"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,12 @@ def build_session(master: str = "local[*]", app: str = "floodlens", shuffle_part
     return spark
 
 
+def output_dir(spark: SparkSession, name: str, given: str | None = None) -> str:
+    """Where a job writes its tables: the folder `given`, else a new one of that name in
+    the checkpoint folder."""
+    return given or f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid4().hex}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, saved models and staged output.
 
