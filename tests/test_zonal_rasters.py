@@ -1,11 +1,11 @@
-"""Rasters clipped to zones or averaged over them, against a plain scan of all cells."""
+"""Rasters and stations per zone, against a plain scan of all cells or rows."""
 
 from collections import defaultdict
 
 import pytest
 
 from floodlens.operators import raster
-from floodlens.plans import zones
+from floodlens.plans import history, rasters, zones
 from floodlens.sources.tables import read_table
 from tests.geometry_ref import locate
 
@@ -77,3 +77,29 @@ def test_river_fraction_equals_a_scan_of_all_cells(spark, data_dir, layers):
         own = [c.value for c in cells if covers(layers["watershed"][r.zone_id], c.lon, c.lat)]
         near = sum(v < 0.01 for v in own)
         assert (r.valid_cells, r.near_cells) == (len(own), near) and r.fraction == pytest.approx(near / len(own) if own else 0)
+
+
+def test_state_means_equal_a_scan_of_all_stations(spark, data_dir, layers):
+    names = {r.zone_id: r.name for r in read_table(spark, data_dir, "zones").collect()}
+    at: dict = {}
+    for r in read_table(spark, data_dir, "rain_daily").select("station_id", "lat", "lon").distinct().collect():
+        at[r.station_id] = min(at.get(r.station_id, (r.lat, r.lon)), (r.lat, r.lon))
+    homes = {s: [names[z] for z, g in layers["state"].items() if covers(g, lon, lat)] for s, (lat, lon) in at.items()}
+    rain = defaultdict(list)
+    for r in history.merged_history(spark, data_dir).where("rain_mm is not null").select("station_id", "date", "rain_mm").collect():
+        for state in homes[r.station_id]:
+            rain[state, r.date].append(r.rain_mm)
+    rows = zones.state_station_means(spark, data_dir).collect()
+    assert {(r.state, r.date) for r in rows} == rain.keys() and len(rows) == len(rain)
+    for r in rows:
+        own = rain[r.state, r.date]
+        assert r.stations == len(own) and r.mean_rain_mm == pytest.approx(sum(own) / len(own))
+
+
+def test_elevation_bands_equal_a_scan_of_all_points(spark, data_dir):
+    points = read_table(spark, data_dir, "terrain_points").select("elevation", "slope").collect()
+    for r in rasters.elevation_band_stats(spark, data_dir).collect():
+        low, high = {"Lowland": (-1, 20), "Midland": (20, 100), "Highland": (100, 1000)}[r.band]
+        own = [p.slope for p in points if p.elevation is not None and low < p.elevation <= high]
+        slopes = [s for s in own if s is not None and s == s]
+        assert r.points == len(own) and r.mean_slope == pytest.approx(sum(slopes) / len(slopes))
