@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from floodlens.plans import weather
+from floodlens.plans import models, weather
 
 
 def plan(df):
@@ -18,3 +18,9 @@ def test_hours_of_periods_are_not_broadcast(spark, tmp_path):
     found = weather.feed_agreement(spark, str(tmp_path))
     assert "Broadcast" not in plan(found)
     assert [(r.city, r.pairs, r.satellite_mm_h, r.ground_mm_h) for r in found.collect()] == [("Meghpur", 1, 2.0, 1.0)]
+
+
+def test_days_alike_are_fitted_once_with_their_number(spark):
+    days = [("train", 0.0)] * 9 + [("train", 4.0), ("test", 0.0)]
+    rows = spark.createDataFrame([(s, r, *[1.0] * len(models.SEASONAL_FEATURES)) for s, r in days], ["split", "rain_mm", *models.SEASONAL_FEATURES])
+    assert sorted((r.rain_mm, r.days) for r in models.counted_days(rows).collect()) == [(0.0, 9.0), (4.0, 1.0)]
