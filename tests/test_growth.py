@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from floodlens.operators import series
 from floodlens.plans import models, weather
 
 
@@ -20,6 +21,14 @@ def test_hours_of_periods_are_not_broadcast(spark, tmp_path):
     assert [(r.city, r.pairs, r.satellite_mm_h, r.ground_mm_h) for r in found.collect()] == [("Meghpur", 1, 2.0, 1.0)]
 
 
+def test_missing_days_need_no_join(spark):
+    days = [(1, 3), (1, 1), (1, 3), (1, 7), (2, 5), (2, 6), (3, None), (3, 9)]
+    df = spark.createDataFrame([(s, d and dt.date(2025, 7, d)) for s, d in days], "s int, d date")
+    found = series.missing_days(df, "s", "d")
+    assert "Join" not in plan(found)
+    assert sorted((r.s, r.date.day, r.missing_days) for r in found.collect()) == [(1, 2, 4), (1, 4, 4), (1, 5, 4), (1, 6, 4)]
+
+
 def test_days_alike_are_fitted_once_with_their_number(spark):
     days = [("train", 0.0)] * 9 + [("train", 4.0), ("test", 0.0)]
     rows = spark.createDataFrame([(s, r, *[1.0] * len(models.SEASONAL_FEATURES)) for s, r in days], ["split", "rain_mm", *models.SEASONAL_FEATURES])
