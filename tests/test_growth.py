@@ -3,7 +3,7 @@
 import datetime as dt
 
 from floodlens.operators import series
-from floodlens.plans import models, weather
+from floodlens.plans import history, models, weather
 
 
 def plan(df):
@@ -29,6 +29,15 @@ def test_missing_days_need_no_join(spark):
     assert sorted((r.s, r.date.day, r.missing_days) for r in found.collect()) == [(1, 2, 4), (1, 4, 4), (1, 5, 4), (1, 6, 4)]
 
 
+def test_longer_history_gets_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(history, "STATION_ROWS", 10)
+    at = dt.datetime(2025, 7, 1)
+    rain = spark.createDataFrame([(i % 20, 20250701 + i // 20, "Meghpur", 22.0, 71.0, 1.0, "archive", at) for i in range(400)],
+                                 "station_id long, date int, city string, lat double, lon double, rain_mm double, source string, fetched_at timestamp")
+    merged = history.merge_history(rain)
+    assert merged.rdd.getNumPartitions() == 41 and merged.count() == 400
+
+
 def test_days_alike_are_fitted_once_with_their_number(spark):
     days = [("train", 0.0)] * 9 + [("train", 4.0), ("test", 0.0)]
     rows = spark.createDataFrame([(s, r, *[1.0] * len(models.SEASONAL_FEATURES)) for s, r in days], ["split", "rain_mm", *models.SEASONAL_FEATURES])
