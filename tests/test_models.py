@@ -127,3 +127,15 @@ def test_tuning_saves_the_best_setting(spark, data_dir, monkeypatch):
     for name, rows in got.groupby("model"):
         assert rows["best"].sum() == 1 and rows.loc[rows["best"], "score"].item() == rows["score"].max()
         assert spark.read.text(f"{mdl.model_path(spark, f'tuned_{name}', data_dir)}/metadata").count() == 1
+
+
+def test_alike_days_are_fitted_as_one_row_with_their_number(spark):
+    from pyspark.ml.classification import LogisticRegression
+    days = spark.range(60).select(*((F.col("id") % (i + 2)).cast("double").alias(f) for i, f in enumerate(models.FEATURES)), ((F.col("id") * 7) % 3 == 0).cast("int").alias("flood"))
+    many = days.unionByName(days.where("f1 = 0")).unionByName(days.where("f1 = 0"))
+    counted = models.alike_rows(many, models.FEATURES)
+    assert counted.count() == days.distinct().count() and counted.agg(F.sum("days")).first()[0] == many.count()
+    fit = {"featuresCol": "features", "labelCol": "flood", "regParam": 0.1, "standardization": False, "tol": 1e-10}
+    plain = mdl.fit_pipeline(many, models.FEATURES, LogisticRegression(**fit)).stages[-1].coefficients.toArray()
+    weighed = mdl.fit_pipeline(counted, models.FEATURES, LogisticRegression(weightCol="days", **fit)).stages[-1].coefficients.toArray()
+    np.testing.assert_allclose(weighed, plain, atol=1e-5)
