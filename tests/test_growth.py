@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from floodlens.operators import series
 from floodlens.plans import history, models, weather
 
@@ -42,3 +44,18 @@ def test_days_alike_are_fitted_once_with_their_number(spark):
     days = [("train", 0.0)] * 9 + [("train", 4.0), ("test", 0.0)]
     rows = spark.createDataFrame([(s, r, *[1.0] * len(models.SEASONAL_FEATURES)) for s, r in days], ["split", "rain_mm", *models.SEASONAL_FEATURES])
     assert sorted((r.rain_mm, r.days) for r in models.counted_days(rows).collect()) == [(0.0, 9.0), (4.0, 1.0)]
+
+
+@pytest.mark.parametrize("job", ["flood_svm"])
+def test_model_rows_are_made_once_for_all_steps(spark, monkeypatch, tmp_path, job):
+    made = spark.sparkContext.accumulator(0)
+
+    def row(i):
+        made.add(1)
+        return (i, dt.date(2025, 7, 1), 2025, i % 2, *[float(i % 2 + i % 3 * f) for f in range(10)], "test" if i > 50 else "train")
+
+    schema = "place_id long, date date, year int, flood int, " + ", ".join(f"{f} double" for f in models.FEATURES) + ", split string"
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(range(60), 2).map(row), schema)
+    monkeypatch.setattr(models, "model_rows", lambda *_: rows)
+    assert getattr(models, job)(spark, str(tmp_path)).count() == 9
+    assert made.value <= 2 * 60  # a checkpoint computes its rows twice
