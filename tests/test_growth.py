@@ -46,7 +46,7 @@ def test_days_alike_are_fitted_once_with_their_number(spark):
     assert sorted((r.rain_mm, r.days) for r in models.counted_days(rows).collect()) == [(0.0, 9.0), (4.0, 1.0)]
 
 
-@pytest.mark.parametrize("job", ["flood_svm"])
+@pytest.mark.parametrize("job", ["flood_svm", "flood_mlp"])
 def test_model_rows_are_made_once_for_all_steps(spark, monkeypatch, tmp_path, job):
     made = spark.sparkContext.accumulator(0)
 
